@@ -26,22 +26,32 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS).dropDuplicates(SALES_COLUMNS)
 
 
-def repair_sales(sales: DataFrame) -> DataFrame:
-    """Repair rows in place: price sign, missing and negative units and revenue,
-    fractional units, missing promo flags and padded ids."""
+def repair_columns() -> list:
+    """Repaired sales columns, in output order, as expressions over raw columns.
+
+    Price takes its absolute value (null stays null); null units become 0; null
+    revenue becomes units x price, or 0; negative units and revenue become 0;
+    units are truncated toward zero; a null promo flag becomes 0; ids lose
+    leading and trailing white space.
+    """
     price = F.abs(F.col("unit_price"))
     units0 = F.coalesce(F.col("units_sold"), F.lit(0.0))
     revenue0 = F.coalesce(F.col("revenue"), F.coalesce(units0 * price, F.lit(0.0)))
     units = F.when(units0 < 0, F.lit(0.0)).otherwise(units0)
     revenue = F.when(revenue0 < 0, F.lit(0.0)).otherwise(revenue0)
-    return sales.select(
+    return [
         F.col("date"),
         strip("sku_id").alias("sku_id"),
         units.cast("long").alias("units_sold"),
         revenue.cast("double").alias("revenue"),
         price.alias("unit_price"),
         F.coalesce(F.col("promo_flag"), F.lit(0)).cast("int").alias("promo_flag"),
-    )
+    ]
+
+
+def repair_sales(sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Repair rows in place; ``keep`` names extra columns carried through unchanged."""
+    return sales.select(*repair_columns(), *(keep or []))
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
