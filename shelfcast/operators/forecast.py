@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +26,33 @@ OOF_SCHEMA = "fold int, sku_id string, week_start date, units_sold bigint, predi
 
 
 def model_backtest(
-    weekly: DataFrame, folds: list[Fold], settings: gbt.GbtSettings | None = None
+    weekly: DataFrame, folds: list[Fold], settings: gbt.GbtSettings | None = None, parallelism: int | None = None
 ) -> DataFrame:
     """Refit per expanding fold and score the fold's test weeks one step ahead.
 
     ``weekly`` must carry the category indicators and should be materialised,
     since every fold reads it.  Folds with under 50 training rows or without
-    test rows are skipped; SKUs unseen in training are scored too.
+    test rows are skipped; SKUs unseen in training are scored too.  The folds
+    are independent, so they are fitted concurrently (``parallelism`` fits at
+    a time, default all); each fit is a chain of short Spark jobs that alone
+    leaves most executor cores idle.
     """
     spark: SparkSession = weekly.sparkSession
     cols = model_input_columns(weekly)
-    parts = []
-    for f in folds:
-        if not f.model_ok:
-            continue
+
+    def fit_fold(f: Fold) -> DataFrame | None:
         train = weekly.where(F.col("week_start") < F.lit(f.test_start))
         test = weekly.where((F.col("week_start") >= F.lit(f.test_start)) & (F.col("week_start") <= F.lit(f.test_end)))
         if train.limit(gbt.MIN_TRAIN_ROWS).count() < gbt.MIN_TRAIN_ROWS or test.limit(1).count() == 0:
-            continue
+            return None
         fitted = gbt.train_model(train, cols, settings)
-        parts.append(gbt.predict_model(fitted, test).select(F.lit(f.fold).cast("int").alias("fold"), "*"))
+        return gbt.predict_model(fitted, test).select(F.lit(f.fold).cast("int").alias("fold"), "*")
+
+    usable = [f for f in folds if f.model_ok]
+    if not usable:
+        return spark.createDataFrame([], OOF_SCHEMA)
+    with ThreadPoolExecutor(max_workers=parallelism or len(usable)) as pool:
+        parts = [p for p in pool.map(fit_fold, usable) if p is not None]
     if not parts:
         return spark.createDataFrame([], OOF_SCHEMA)
     return union_all(parts)
