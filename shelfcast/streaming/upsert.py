@@ -1,7 +1,8 @@
 """Keep a persistent weekly sales table current by merging each weekly export.
 
-An export is the set of sales rows produced by one weekly file drop (rows
-sharing the Monday of ``exported_at``); exports are applied in time order.
+An export is the set of sales rows produced by one weekly file drop; drops
+land as folders ``export_week=YYYY-MM-DD`` under a landing folder and are
+applied in time order.
 
 Layout under the store folder:
 
@@ -12,14 +13,14 @@ Layout under the store folder:
 
 Applying an export (1) repairs its rows and keeps, per raw six-column
 identity, the earliest copy, (2) drops rows already counted by an earlier
-export, reading only the weeks this export touches, (3) writes the new rows
-into ``counted/`` with a partition overwrite, and (4) recomputes the touched
-weeks of ``weekly/`` from ``counted/``.  Every write is a partition overwrite
-derived from committed data, so re-applying an export changes nothing, and a
-restart resumes after the last marker.  Work per export is proportional to
-the weeks it touches, not to the table.
+export, reading only the week partitions this export touches, (3) writes the
+new rows into ``counted/`` with a partition overwrite, and (4) recomputes the
+touched weeks of ``weekly/`` from ``counted/``.  Every write is a partition
+overwrite derived from committed data, so re-applying an export changes
+nothing, and a restart resumes after the last marker.  Work per export is
+proportional to the export and the weeks it touches, not to the table: only
+the touched week folders are listed and read.
 """
-
 from __future__ import annotations
 
 from datetime import date
@@ -30,7 +31,8 @@ from pyspark.errors import AnalysisException
 
 from shelfcast.functions.columns import monday, utc_date
 from shelfcast.operators.cleaning import SALES_COLUMNS, repair_columns
-from shelfcast.sources.extracts import _is_missing_path, read_sales
+from shelfcast.sources import schemas
+from shelfcast.sources.extracts import _is_missing_path
 
 RESULT_SCHEMA = "sku_id string, week_start date, units_sold bigint, revenue double, lines bigint, last_export timestamp"
 _RAW = [f"raw_{c}" for c in SALES_COLUMNS]
@@ -66,14 +68,15 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
     raw = rows.select(*[F.col(c).alias(f"raw_{c}") for c in SALES_COLUMNS], *SALES_COLUMNS, "exported_at")
     first = raw.groupBy(*_RAW).agg(F.min_by(F.struct(*SALES_COLUMNS, "exported_at"), "exported_at").alias("r"))
     fixed = first.select(*_RAW, "r.*").select(*_RAW, *repair_columns(), "exported_at")
-    fixed = fixed.withColumn("week_start", monday("date")).withColumn("export_week", F.lit(export))
-    weeks = [r[0] for r in fixed.select("week_start").distinct().collect()]
+    fixed = fixed.withColumn("week_start", monday("date")).withColumn("export_week", F.lit(export)).persist()
+    weeks = sorted(r[0] for r in fixed.select("week_start").distinct().collect())
     if not weeks:
+        fixed.unpersist()
         _mark(spark, base, export)
         return
-    counted = _read(spark, f"{base}/counted")
+    counted = _read_weeks(spark, f"{base}/counted", weeks)
     if counted is not None:
-        earlier = counted.where(F.col("week_start").isin(weeks) & (F.col("export_week") < F.lit(export))).select(*_RAW)
+        earlier = counted.where(F.col("export_week") < F.lit(export)).select(*_RAW)
         cond = [fixed[c].eqNullSafe(earlier[c]) for c in _RAW]
         fixed = fixed.join(earlier, cond, "left_anti")
     (
@@ -83,9 +86,9 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
         .partitionBy("week_start", "export_week")
         .parquet(f"{base}/counted")
     )
-    touched = spark.read.parquet(f"{base}/counted").where(
-        F.col("week_start").isin(weeks) & (F.col("export_week") <= F.lit(export))
-    )
+    # Every counted row of the touched weeks, later exports included, so that
+    # re-applying an older export leaves the weeks exactly as they were.
+    touched = _read_weeks(spark, f"{base}/counted", weeks)
     weekly = touched.groupBy("sku_id", "week_start").agg(
         F.sum("units_sold").cast("long").alias("units_sold"),
         F.sum(F.col("revenue").cast("decimal(38,9)")).cast("double").alias("revenue"),
@@ -99,31 +102,62 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
         .partitionBy("week_start")
         .parquet(f"{base}/weekly")
     )
+    fixed.unpersist()
     _mark(spark, base, export)
 
 
+def _read_weeks(spark: SparkSession, folder: str, weeks: list[date]) -> DataFrame | None:
+    """The week partitions of a store table that exist, read by path so nothing else is listed."""
+    import os
+
+    paths = [f"{folder}/week_start={w.isoformat()}" for w in weeks]
+    if "://" not in folder:
+        paths = [p for p in paths if os.path.isdir(p)]
+    if not paths:
+        return None
+    try:
+        return spark.read.option("basePath", folder).parquet(*paths)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return None
+        raise
+
+
 def _mark(spark: SparkSession, base: str, export: date) -> None:
     spark.createDataFrame([(export.isoformat(),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{base}/_progress/{export.isoformat()}"
     )
 
 
-def run_upserts(sales_with_export: DataFrame, store: str, max_exports: int | None = None) -> DataFrame:
-    """Apply, in time order, every export not yet committed to ``store``; return the weekly table.
+def landed_exports(spark: SparkSession, landing: str) -> list[tuple[date, str]]:
+    """The export folders under ``landing`` as (export week, path), oldest first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(landing)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("export_week="):
+            out.append((date.fromisoformat(name.split("=", 1)[1]), status.getPath().toString()))
+    return sorted(out)
+
+
+def run_upserts(spark: SparkSession, landing: str, store: str, max_exports: int | None = None) -> DataFrame:
+    """Apply, in time order, every landed export not yet committed to ``store``; return the weekly table.
 
+    ``landing`` holds one ``export_week=YYYY-MM-DD`` folder of sales rows (the
+    six business columns and ``exported_at``) per weekly drop.
     ``max_exports`` stops after that many exports (a later call resumes).
     """
-    spark = sales_with_export.sparkSession
-    tagged = sales_with_export.withColumn("_export", export_week())
-    exports = [r[0] for r in tagged.select("_export").where(F.col("_export").isNotNull()).distinct().orderBy("_export").collect()]
     done = set(committed_exports(spark, store))
     applied = 0
-    for e in exports:
-        if e in done:
+    for export, path in landed_exports(spark, landing):
+        if export in done:
             continue
         if max_exports is not None and applied >= max_exports:
             break
-        apply_export(tagged.where(F.col("_export") == F.lit(e)).drop("_export"), e, store)
+        rows = spark.read.schema(schemas.SALES_EXPORT).parquet(path)
+        apply_export(rows, export, store)
         applied += 1
     return read_weekly(spark, store)
 
@@ -133,10 +167,3 @@ def read_weekly(spark: SparkSession, store: str) -> DataFrame:
     if df is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return df.select("sku_id", "week_start", "units_sold", "revenue", "lines", "last_export")
-
-
-def weekly_demand_upsert_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every export of the sales table into a new store and return the final weekly table."""
-    from shelfcast.plans.reports import scratch_dir
-
-    return run_upserts(read_sales(spark, folder, with_export_time=True), scratch_dir(spark, "weekly_upsert"))
