@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import strip, title
+from shelfcast.functions.quantiles import exact_median
 from shelfcast.operators.common import union_all
 
 SALES_COLUMNS = ["date", "sku_id", "units_sold", "revenue", "unit_price", "promo_flag"]
@@ -114,11 +115,8 @@ def clean_calendar(calendar: DataFrame) -> DataFrame:
 
 def inventory_medians(inventory: DataFrame) -> tuple[float | None, float | None]:
     """Exact medians of the raw lead times and reorder points (two scalars)."""
-    row = inventory.agg(
-        F.percentile("lead_time_days", 0.5).alias("lead"),
-        F.percentile("reorder_point", 0.5).alias("rop"),
-    ).first()
-    return row["lead"], row["rop"]
+    m = exact_median(inventory, ["lead_time_days", "reorder_point"])
+    return m["lead_time_days"], m["reorder_point"]
 
 
 def clean_inventory(inventory: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import last_valid, rnd
 from shelfcast.functions.metrics import bias_expr, mae_expr, wape_expr
+from shelfcast.functions.quantiles import exact_quantiles
 from shelfcast.operators import baseline, model as gbt
 from shelfcast.operators.baseline import Fold
 from shelfcast.operators.common import bounded_broadcast, union_all
@@ -127,19 +128,19 @@ def select_model(summary: DataFrame) -> DataFrame:
 def residual_half_width(model_oof: DataFrame, alpha: float = BAND_ALPHA) -> float | None:
     """Exact, linearly interpolated (1 + alpha) / 2 quantile of absolute backtest errors."""
     q = (1 + alpha) / 2
-    row = model_oof.agg(F.percentile(F.abs(F.col("prediction") - F.col("units_sold")), q).alias("d")).first()
-    return row["d"]
+    residuals = model_oof.select(F.abs(F.col("prediction") - F.col("units_sold")).cast("double").alias("r"))
+    return exact_quantiles(residuals, ["r"], q)["r"]
 
 
 def residual_band_approx(model_oof: DataFrame, alpha: float = BAND_ALPHA, accuracy: int = 10_000) -> DataFrame:
     """Sketch-based half-width next to the exact one; the sketch's memory does not grow with the rows."""
     q = (1 + alpha) / 2
     r = F.abs(F.col("prediction") - F.col("units_sold")).cast("double")
+    exact = residual_half_width(model_oof, alpha)
     return model_oof.agg(
         F.count(F.lit(1)).alias("n_residuals"),
         F.percentile_approx(r, q, accuracy).cast("double").alias("half_width"),
-        F.percentile(r, q).alias("exact_half_width"),
-    )
+    ).select("n_residuals", "half_width", F.lit(exact).cast("double").alias("exact_half_width"))
 
 
 def residual_band(forecast: DataFrame, half_width: float | None) -> DataFrame:

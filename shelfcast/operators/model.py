@@ -24,6 +24,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.quantiles import exact_median
 from shelfcast.operators.features import model_input_columns
 
 FEATURES_COL = "_features"
@@ -49,10 +50,7 @@ class GbtSettings:
 
 def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column's non-null values (mean of the middle two on an even count)."""
-    if not columns:
-        return {}
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"m{i}") for i, c in enumerate(columns)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+    return exact_median(df, columns)
 
 
 def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
