@@ -52,13 +52,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def committed_exports(spark: SparkSession, store: str) -> list[date]:
-    try:
-        rows = spark.read.text(f"{store.rstrip('/')}/_progress/*").collect()
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return []
-        raise
-    return sorted(date.fromisoformat(r["value"]) for r in rows)
+    """Exports whose marker exists in the store's progress folder."""
+    path, fs = _fs(spark, f"{store.rstrip('/')}/_progress")
+    if not fs.exists(path):
+        return []
+    return sorted(date.fromisoformat(st.getPath().getName()) for st in fs.listStatus(path) if st.isFile())
 
 
 def apply_export(rows: DataFrame, export: date, store: str) -> None:
@@ -89,15 +87,16 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
     # Every counted row of the touched weeks, later exports included, so that
     # re-applying an older export leaves the weeks exactly as they were.
     touched = _read_weeks(spark, f"{base}/counted", weeks)
-    weekly = touched.groupBy("sku_id", "week_start").agg(
+    # Partitioned by week first: the aggregate by (sku_id, week_start) needs no
+    # second exchange and each week is written as one file.
+    weekly = touched.repartition("week_start").groupBy("sku_id", "week_start").agg(
         F.sum("units_sold").cast("long").alias("units_sold"),
         F.sum(F.col("revenue").cast("decimal(38,9)")).cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.max("exported_at").alias("last_export"),
     )
     (
-        weekly.repartition("week_start")
-        .write.mode("overwrite")
+        weekly.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_start")
         .parquet(f"{base}/weekly")
@@ -123,17 +122,23 @@ def _read_weeks(spark: SparkSession, folder: str, weeks: list[date]) -> DataFram
         raise
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _mark(spark: SparkSession, base: str, export: date) -> None:
-    spark.createDataFrame([(export.isoformat(),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{base}/_progress/{export.isoformat()}"
-    )
+    """Commit marker: one small file written through the cluster file system (no Spark job)."""
+    path, fs = _fs(spark, f"{base}/_progress/{export.isoformat()}")
+    out = fs.create(path, True)
+    out.write(bytearray(export.isoformat().encode()))
+    out.close()
 
 
 def landed_exports(spark: SparkSession, landing: str) -> list[tuple[date, str]]:
     """The export folders under ``landing`` as (export week, path), oldest first."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(landing)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _fs(spark, landing)
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
