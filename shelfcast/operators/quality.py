@@ -24,18 +24,40 @@ def _declared(short: str) -> list[str]:
     return [f.name for f in schemas.RAW_EXTRACTS[short][1].fields]
 
 
-def dq_nulls(extracts: Extracts) -> DataFrame:
+# Columns checked for negative values, and the tables whose date range is reported.
+NEGATIVE_COLUMNS = {"sales": ["unit_price", "units_sold"], "inventory": ["on_hand_units"]}
+DATED_TABLES = ("sales", "calendar")
+
+
+def table_facts(short: str, df: DataFrame) -> DataFrame:
+    """One aggregation pass over a raw table: rows, nulls per declared column, negatives, date range."""
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in _declared(short)]
+    aggs += [F.count_if(F.col(c) < 0).alias(f"neg__{c}") for c in NEGATIVE_COLUMNS.get(short, [])]
+    if short in DATED_TABLES:
+        aggs += [F.min("date").alias("min_date"), F.max("date").alias("max_date")]
+    return df.agg(*aggs)
+
+
+def collect_facts(extracts: Extracts, tables: list[str] | None = None) -> dict:
+    """The one-row facts of each table (a fixed number of values, whatever the table size).
+
+    Row, null, negative and date checks all read these rows, so each raw table
+    is scanned once for all of them.
+    """
+    return {short: table_facts(short, df).first() for short, df in extracts.by_name().items() if not tables or short in tables}
+
+
+def dq_nulls(extracts: Extracts, facts: dict | None = None) -> DataFrame:
     """Rows and nulls per declared column of each raw extract."""
-    parts = []
-    for short, df in extracts.by_name().items():
-        cols = _declared(short)
-        agg = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            *[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(cols)],
-        )
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("null_count")) for i, c in enumerate(cols)])
-        parts.append(agg.select(F.lit(short).alias("table_name"), "row_count", F.inline(pairs)))
-    return union_all(parts).select("table_name", "column_name", "row_count", "null_count")
+    facts = facts or collect_facts(extracts)
+    rows = [
+        (short, c, facts[short]["row_count"], facts[short][f"null__{c}"])
+        for short in extracts.by_name()
+        for c in _declared(short)
+    ]
+    spark = extracts.sales.sparkSession
+    return spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint, null_count bigint")
 
 
 def dq_duplicates(extracts: Extracts) -> DataFrame:
@@ -52,31 +74,20 @@ def dq_duplicates(extracts: Extracts) -> DataFrame:
     return union_all(parts)
 
 
-def dq_negatives(extracts: Extracts) -> DataFrame:
+def dq_negatives(extracts: Extracts, facts: dict | None = None) -> DataFrame:
     """Negative unit prices and units in sales, negative on-hand stock in inventory."""
-    s = extracts.sales.agg(
-        F.count_if(F.col("unit_price") < 0).alias("p"), F.count_if(F.col("units_sold") < 0).alias("u")
-    )
-    inv = extracts.inventory.agg(F.count_if(F.col("on_hand_units") < 0).alias("h"))
-    return union_all(
-        [
-            s.select(F.lit("sales").alias("table_name"), F.lit("unit_price").alias("column_name"), F.col("p").alias("negative_count")),
-            s.select(F.lit("sales").alias("table_name"), F.lit("units_sold").alias("column_name"), F.col("u").alias("negative_count")),
-            inv.select(F.lit("inventory").alias("table_name"), F.lit("on_hand_units").alias("column_name"), F.col("h").alias("negative_count")),
-        ]
-    )
+    facts = facts or collect_facts(extracts, list(NEGATIVE_COLUMNS))
+    rows = [(short, c, facts[short][f"neg__{c}"]) for short, cols in NEGATIVE_COLUMNS.items() for c in cols]
+    spark = extracts.sales.sparkSession
+    return spark.createDataFrame(rows, "table_name string, column_name string, negative_count bigint")
 
 
-def dq_date_range(extracts: Extracts) -> DataFrame:
+def dq_date_range(extracts: Extracts, facts: dict | None = None) -> DataFrame:
     """Smallest and largest non-null date of raw sales and of the calendar."""
-    return union_all(
-        [
-            df.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")).select(
-                F.lit(short).alias("table_name"), "min_date", "max_date"
-            )
-            for short, df in (("sales", extracts.sales), ("calendar", extracts.calendar))
-        ]
-    )
+    facts = facts or collect_facts(extracts, list(DATED_TABLES))
+    rows = [(short, facts[short]["min_date"], facts[short]["max_date"]) for short in DATED_TABLES]
+    spark = extracts.sales.sparkSession
+    return spark.createDataFrame(rows, "table_name string, min_date date, max_date date")
 
 
 def dq_labels(sku_master: DataFrame) -> DataFrame:
@@ -137,14 +148,15 @@ def _row(table: Column | str, check: str, column: Column | str | None, value: Co
 
 def dq_report(extracts: Extracts, profile: DataFrame | None = None) -> DataFrame:
     """Every finding as one long (table_name, check_name, column_name, value) table."""
-    nulls = dq_nulls(extracts)
+    facts = collect_facts(extracts)
+    nulls = dq_nulls(extracts, facts)
     parts = [
         nulls.select("table_name", "row_count").distinct().select(*_row(F.col("table_name"), "rows", None, F.col("row_count"))),
         nulls.select(*_row(F.col("table_name"), "nulls", F.col("column_name"), F.col("null_count"))),
         dq_duplicates(extracts).select(*_row(F.col("table_name"), "duplicates", None, F.col("duplicate_rows"))),
-        dq_negatives(extracts).select(*_row(F.col("table_name"), "negatives", F.col("column_name"), F.col("negative_count"))),
+        dq_negatives(extracts, facts).select(*_row(F.col("table_name"), "negatives", F.col("column_name"), F.col("negative_count"))),
     ]
-    dates = dq_date_range(extracts)
+    dates = dq_date_range(extracts, facts)
     parts.append(dates.select(*_row(F.col("table_name"), "min_date", "date", F.date_format("min_date", "yyyy-MM-dd"))))
     parts.append(dates.select(*_row(F.col("table_name"), "max_date", "date", F.date_format("max_date", "yyyy-MM-dd"))))
     labels = dq_labels(extracts.sku_master)

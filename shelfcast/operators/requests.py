@@ -45,7 +45,8 @@ def score_requests(accepted: DataFrame, risk: DataFrame, forecast: DataFrame) ->
         "sku_id", "category", "stockout_risk", "overstock_risk", "quadrant", "sales_at_risk", "locked_capital",
         "value_at_stake", "suggested_reorder_qty", "on_hand_units", "avg_weekly_demand",
     )
-    f = forecast.groupBy("sku_id").agg(
+    # Only requested ids are nested: the semi join runs before the per-SKU grouping.
+    f = forecast.join(ids, "sku_id", "left_semi").groupBy("sku_id").agg(
         F.sort_array(
             F.collect_list(F.struct("week_start", "forecast", "forecast_lo", "forecast_hi"))
         ).alias("_fc"),
