@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder holding the raw tables
 (``sales_daily``, ``sku_master``, ``retail_calendar``, ``inventory_snapshots``
-and the small reference tables) and returns a DataFrame.  Stage results that
+and the small lookup tables) and returns a DataFrame.  Stage results that
 several reports share (weekly features, backtests, the stored forecast, the
 risk table) are computed once per session and folder and checkpointed to the
 shared checkpoint folder, so asking for many reports does not recompute the

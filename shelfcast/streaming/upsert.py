@@ -39,6 +39,7 @@ _RAW = [f"raw_{c}" for c in SALES_COLUMNS]
 
 
 def export_week(col: str = "exported_at"):
+    """The export a sales row belongs to: the Monday (UTC) of its export time."""
     return monday(utc_date(col))
 
 
