@@ -9,7 +9,8 @@ and summed per stripped SKU id and week.
 Deduplication keeps its keys in the state store rather than evicting them by
 watermark, so the result is exact and does not depend on batch sizes or on
 the order files arrive in; RocksDB keeps that state on executor disks.
-Updated weekly rows are upserted into a keyed Parquet table each micro-batch.
+Updated weekly rows are upserted each micro-batch into a Parquet table
+partitioned by week, rewriting only the weeks the batch touches.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from shelfcast.functions.columns import monday
 from shelfcast.operators.cleaning import SALES_COLUMNS, repair_columns
 from shelfcast.sources import schemas
 from shelfcast.streaming.stock_latest import ROCKSDB
-from shelfcast.streaming.tables import read_current, upsert
+from shelfcast.streaming.tables import read_partitioned, upsert_partitions
 
 LATENESS_DAYS = 21
 MICROS_PER_DAY = 86_400_000_000
@@ -101,14 +102,14 @@ def run_sales_stream(
     weekly = (
         weekly_from_rows(stream, lateness_days)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: upsert(df, target, ["sku_id", "week_start"], batch_id))
+        .foreachBatch(lambda df, batch_id: upsert_partitions(spark, df, target, ["sku_id", "week_start"], "week_start"))
         .option("checkpointLocation", f"{checkpoint_location.rstrip('/')}/weekly")
         .trigger(availableNow=True)
         .start()
     )
     weekly.awaitTermination()
     late.awaitTermination()
-    return read_current(spark, target, RESULT_SCHEMA)
+    return read_partitioned(spark, target, RESULT_SCHEMA).select(*[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
 
 
 def weekly_sales_batch(sales_with_export: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
