@@ -124,7 +124,10 @@ def weekly_demand(sales: DataFrame, master: DataFrame, calendar: DataFrame, snap
     )
     stock = weekly_stock(weekly, snapshots)
     m = _master_by_id(master)
-    out = weekly.join(m, "sku_id", "left").join(stock, ["sku_id", "week_start"], "left")
+    # Stock first: it joins on the rollup's own (sku_id, week_start) keys, and
+    # the master join after it leaves the rows partitioned by sku_id, which is
+    # what the per-SKU feature windows need next.
+    out = weekly.join(stock, ["sku_id", "week_start"], "left").join(m, "sku_id", "left")
     mult = F.coalesce(F.col("_m"), F.lit(1)).cast("long")
     return out.select(
         "week_start",
