@@ -240,7 +240,9 @@ def dq_output_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dq_report(_extracts(spark, folder), dq_output_profile(spark, folder))
+    """The long quality report, written (overwriting) and returned as stored."""
+    report = quality.dq_report(_extracts(spark, folder), dq_output_profile(spark, folder))
+    return write_artifact(report, scratch_dir(spark, "dq_report"), "dq_report", csv_copy=False)
 
 
 def dq_approx_profile(spark: SparkSession, folder: str) -> DataFrame:
