@@ -143,6 +143,36 @@ def residual_band_approx(model_oof: DataFrame, alpha: float = BAND_ALPHA, accura
     ).select("n_residuals", "half_width", F.lit(exact).cast("double").alias("exact_half_width"))
 
 
+def band_coverage(model_oof: DataFrame, alpha: float = BAND_ALPHA) -> DataFrame:
+    """How often backtest errors fall inside the residual band, per fold and overall.
+
+    For each fold the half-width is the exact (1 + alpha) / 2 quantile of the
+    absolute errors of the *other* folds, so the fold's share inside the band
+    is an out-of-sample check of the band's coverage.  Fold 0 uses all folds'
+    errors for both the width and the share (the in-sample coverage of the
+    band actually delivered).  Folds are few, so one quantile per fold is cheap.
+    """
+    spark: SparkSession = model_oof.sparkSession
+    q = (1 + alpha) / 2
+    err = model_oof.select("fold", F.abs(F.col("prediction") - F.col("units_sold")).cast("double").alias("r"))
+    folds = [r[0] for r in err.select("fold").distinct().collect()]
+    widths = [(0, exact_quantiles(err, ["r"], q)["r"])]
+    widths += [(f, exact_quantiles(err.where(F.col("fold") != f), ["r"], q)["r"]) for f in folds]
+    bands = spark.createDataFrame(widths, "fold int, half_width double")
+    scored = err.select("fold", "r").unionByName(err.select(F.lit(0).alias("fold"), "r"))
+    return (
+        scored.join(F.broadcast(bands), "fold")
+        .groupBy("fold", "half_width")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(F.when(F.col("half_width").isNull(), None).otherwise((F.col("r") <= F.col("half_width")).cast("double"))).alias(
+                "covered_share"
+            ),
+        )
+        .select(F.col("fold").cast("int"), "n_rows", "half_width", "covered_share")
+    )
+
+
 def residual_band(forecast: DataFrame, half_width: float | None) -> DataFrame:
     """``[max(f - d, 0), f + d]`` with one width d for all SKUs; the fixed band when there is no d."""
     if half_width is None:

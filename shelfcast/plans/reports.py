@@ -411,6 +411,10 @@ def residual_band(spark: SparkSession, folder: str) -> DataFrame:
     return fc.residual_band(_model_recursion(spark, folder).select("sku_id", "week_start", "forecast"), d)
 
 
+def band_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.band_coverage(_model_oof(spark, folder))
+
+
 def residual_band_approx(spark: SparkSession, folder: str) -> DataFrame:
     return fc.residual_band_approx(_model_oof(spark, folder))
 

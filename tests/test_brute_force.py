@@ -182,3 +182,34 @@ def test_accuracy_record_parts(spark, mid_dir):
     assert rec["forecast_start"] <= rec["forecast_end"]
     sel = reports.select_model(spark, mid_dir).first()
     assert rec["wape_baseline"] == sel["wape_baseline"]
+
+
+def _quantile(values: list[float], q: float) -> float | None:
+    if not values:
+        return None
+    v = sorted(values)
+    pos = (len(v) - 1) * q
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return v[lo] if lo == hi else v[lo] + (pos - lo) * (v[hi] - v[lo])
+
+
+def test_band_coverage(spark, small_dir):
+    oof = reports.model_backtest(spark, small_dir).collect()
+    errors = defaultdict(list)
+    for r in oof:
+        errors[r["fold"]].append(abs(r["prediction"] - r["units_sold"]))
+    every = [e for es in errors.values() for e in es]
+    got = {r["fold"]: r for r in reports.band_coverage(spark, small_dir).collect()}
+    assert set(got) == set(errors) | {0}
+    for fold in got:
+        own = every if fold == 0 else errors[fold]
+        width = _quantile(every if fold == 0 else [e for f, es in errors.items() if f != fold for e in es], 0.9)
+        r = got[fold]
+        assert r["n_rows"] == len(own)
+        if width is None:
+            assert r["half_width"] is None and r["covered_share"] is None
+            continue
+        assert r["half_width"] == pytest.approx(width, rel=1e-9, abs=1e-9)
+        assert r["covered_share"] == pytest.approx(sum(e <= r["half_width"] for e in own) / len(own))
+    n = len(every)
+    assert got[0]["covered_share"] >= (math.floor((n - 1) * 0.9) + 1) / n  # every value up to the interpolated quantile
