@@ -67,19 +67,27 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
     raw = rows.select(*[F.col(c).alias(f"raw_{c}") for c in SALES_COLUMNS], *SALES_COLUMNS, "exported_at")
     first = raw.groupBy(*_RAW).agg(F.min_by(F.struct(*SALES_COLUMNS, "exported_at"), "exported_at").alias("r"))
     fixed = first.select(*_RAW, "r.*").select(*_RAW, *repair_columns(), "exported_at")
-    fixed = fixed.withColumn("week_start", monday("date")).withColumn("export_week", F.lit(export)).persist()
-    weeks = sorted(r[0] for r in fixed.select("week_start").distinct().collect())
+    staged = fixed.withColumn("week_start", monday("date")).withColumn("export_week", F.lit(export)).persist()
+    try:
+        _merge_staged(spark, staged, export, base)
+    finally:
+        staged.unpersist()
+    _mark(spark, base, export)
+
+
+def _merge_staged(spark: SparkSession, staged: DataFrame, export: date, base: str) -> None:
+    """Count the staged export rows not counted before and recompute the weeks they touch."""
+    weeks = sorted(r[0] for r in staged.select("week_start").distinct().collect())
     if not weeks:
-        fixed.unpersist()
-        _mark(spark, base, export)
         return
-    counted = _read_weeks(spark, f"{base}/counted", weeks)
+    fresh = staged
+    counted = _read_weeks(spark, f"{base}/counted", weeks, staged.schema)
     if counted is not None:
         earlier = counted.where(F.col("export_week") < F.lit(export)).select(*_RAW)
-        cond = [fixed[c].eqNullSafe(earlier[c]) for c in _RAW]
-        fixed = fixed.join(earlier, cond, "left_anti")
+        cond = [staged[c].eqNullSafe(earlier[c]) for c in _RAW]
+        fresh = staged.join(earlier, cond, "left_anti")
     (
-        fixed.repartition("week_start")
+        fresh.repartition("week_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_start", "export_week")
@@ -87,7 +95,7 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
     )
     # Every counted row of the touched weeks, later exports included, so that
     # re-applying an older export leaves the weeks exactly as they were.
-    touched = _read_weeks(spark, f"{base}/counted", weeks)
+    touched = _read_weeks(spark, f"{base}/counted", weeks, staged.schema)
     # Partitioned by week first: the aggregate by (sku_id, week_start) needs no
     # second exchange and each week is written as one file.
     weekly = touched.repartition("week_start").groupBy("sku_id", "week_start").agg(
@@ -102,12 +110,13 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
         .partitionBy("week_start")
         .parquet(f"{base}/weekly")
     )
-    fixed.unpersist()
-    _mark(spark, base, export)
 
 
-def _read_weeks(spark: SparkSession, folder: str, weeks: list[date]) -> DataFrame | None:
-    """The week partitions of a store table that exist, read by path so nothing else is listed."""
+def _read_weeks(spark: SparkSession, folder: str, weeks: list[date], schema) -> DataFrame | None:
+    """The week partitions of a store table that exist, read by path so nothing else is listed.
+
+    The schema is given, so no file footers are read to infer it.
+    """
     import os
 
     paths = [f"{folder}/week_start={w.isoformat()}" for w in weeks]
@@ -116,7 +125,7 @@ def _read_weeks(spark: SparkSession, folder: str, weeks: list[date]) -> DataFram
     if not paths:
         return None
     try:
-        return spark.read.option("basePath", folder).parquet(*paths)
+        return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
     except AnalysisException as err:
         if _is_missing_path(err):
             return None
