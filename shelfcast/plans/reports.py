@@ -378,6 +378,24 @@ def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("fold").cast("int"), "category", "n_rows", "wape", "bias", "mae")
 
 
+def backtest_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """WAPE, bias and MAE of both models per fold and category, to see where the model wins.
+
+    Categories come from each SKU's latest known category; a null category is
+    its own group.  Both backtests are stacked and measured in one aggregation.
+    """
+    cats = _latest(spark, folder).select("sku_id", "category")
+    preds = _model_oof(spark, folder).select(
+        F.lit(fc.MODEL_LABEL).alias("model"), "fold", "sku_id", F.col("units_sold").alias("a"), F.col("prediction").alias("p")
+    ).unionByName(
+        _baseline_oof(spark, folder).select(
+            F.lit(fc.BASELINE_LABEL).alias("model"), "fold", "sku_id", F.col("actual").alias("a"), F.col("baseline_forecast").alias("p")
+        )
+    )
+    out = baseline.forecast_metrics(preds.join(cats, "sku_id", "left"), "a", "p", ["model", "fold", "category"])
+    return out.select("model", F.col("fold").cast("int"), "category", "n_rows", "wape", "bias", "mae")
+
+
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
     return gbt.feature_importance(_fitted(spark, folder))
 

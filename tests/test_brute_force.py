@@ -213,3 +213,18 @@ def test_band_coverage(spark, small_dir):
         assert r["covered_share"] == pytest.approx(sum(e <= r["half_width"] for e in own) / len(own))
     n = len(every)
     assert got[0]["covered_share"] >= (math.floor((n - 1) * 0.9) + 1) / n  # every value up to the interpolated quantile
+
+
+def test_backtest_by_category_baseline_half_equals_forecast_metrics(spark, mid_dir):
+    both = reports.backtest_by_category(spark, mid_dir)
+    base = {(r["fold"], r["category"]): r for r in both.where(F.col("model") == "seasonal_naive").collect()}
+    metrics = {(r["fold"], r["category"]): r for r in reports.forecast_metrics(spark, mid_dir).collect()}
+    assert set(base) == set(metrics) and base
+    for k, m in metrics.items():
+        b = base[k]
+        assert b["n_rows"] == m["n_rows"]
+        for c in ("wape", "bias", "mae"):
+            assert b[c] == pytest.approx(m[c], rel=1e-12, abs=1e-12)
+    model_rows = both.where(F.col("model") == "gbt").groupBy("fold").agg(F.sum("n_rows").alias("n")).collect()
+    oof = {r["fold"]: r["n"] for r in reports.model_backtest(spark, mid_dir).groupBy("fold").agg(F.count("*").alias("n")).collect()}
+    assert {r["fold"]: r["n"] for r in model_rows} == oof
