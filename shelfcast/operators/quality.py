@@ -166,8 +166,15 @@ def dq_report(extracts: Extracts, profile: DataFrame | None = None) -> DataFrame
     )
     parts.append(dq_orphans(extracts).select(*_row(F.col("table_name"), "orphan", "sku_id", F.col("sku_id"))))
     if profile is not None:
-        head = profile.select("n_rows", "n_skus", "first_week", "last_week", "total_nulls").limit(1)
-        parts += [
+        parts.append(profile_report_rows(profile))
+    return union_all(parts)
+
+
+def profile_report_rows(profile: DataFrame) -> DataFrame:
+    """The feature-table profile as quality-report rows (table ``weekly_features``)."""
+    head = profile.select("n_rows", "n_skus", "first_week", "last_week", "total_nulls").limit(1)
+    return union_all(
+        [
             head.select(*_row("weekly_features", "rows", None, F.col("n_rows"))),
             head.select(*_row("weekly_features", "unique_skus", "sku_id", F.col("n_skus"))),
             head.select(*_row("weekly_features", "min_date", "week_start", F.date_format("first_week", "yyyy-MM-dd"))),
@@ -176,7 +183,7 @@ def dq_report(extracts: Extracts, profile: DataFrame | None = None) -> DataFrame
             profile.select(*_row("weekly_features", "profile_nulls", F.col("column_name"), F.col("null_count"))),
             profile.select(*_row("weekly_features", "profile_type", F.col("column_name"), F.col("data_type"))),
         ]
-    return union_all(parts)
+    )
 
 
 def dq_approx_profile(sales: DataFrame, relative_sd: float = 0.01, accuracy: int = 10_000) -> DataFrame:

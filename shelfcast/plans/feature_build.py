@@ -12,11 +12,13 @@ rolls sales up to (SKU, week), adds the model features and writes:
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, enrich, features, quality
+from shelfcast.operators.common import cut_lineage
 from shelfcast.sources.artifacts import write_artifact
 from shelfcast.sources.extracts import Extracts, read_extracts
 
@@ -60,10 +62,15 @@ def weekly_features_with_dummies(weekly: DataFrame) -> DataFrame:
 def run_feature_build(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Profile, clean, roll up and featurise; write the tables and return the features as stored."""
     extracts = read_extracts(spark, input_dir)
-    weekly = weekly_features(extracts)
-    stored = write_artifact(weekly_features_with_dummies(weekly), output_dir, "weekly_features")
-    profile = quality.dq_output_profile(stored, features.WEEKLY_COLUMNS + features.FEATURE_COLUMNS)
-    write_artifact(quality.dq_report(extracts, profile), output_dir, "dq_report", csv_copy=False)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The raw-table checks do not depend on the features, so they run
+        # alongside the feature build; the output profile is added after.
+        raw_checks = pool.submit(lambda: cut_lineage(quality.dq_report(extracts)))
+        weekly = weekly_features(extracts)
+        stored = write_artifact(weekly_features_with_dummies(weekly), output_dir, "weekly_features")
+        profile = quality.dq_output_profile(stored, features.WEEKLY_COLUMNS + features.FEATURE_COLUMNS)
+        report = raw_checks.result().unionByName(quality.profile_report_rows(profile))
+    write_artifact(report, output_dir, "dq_report", csv_copy=False)
     return stored.select(*features.WEEKLY_COLUMNS, *features.FEATURE_COLUMNS)
 
 
