@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,32 +24,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting is required.  In local mode, where every executor
-    runs on this machine, an unset folder is replaced by a new temporary one.
-    """
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if folder:
-        return folder
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="shelfcast-ck-")
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    """The folder named by ``spark.checkpoint.dir``, which every executor must reach."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    return folder.rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a plan reading it.
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a plan reading it.
 
-    Reliable checkpoints survive the loss of an executor, unlike cached or
-    locally checkpointed blocks.
+    The stored table survives the loss of an executor, and later reads fetch only
+    the columns and row groups they need.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(spark)}/shelfcast-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
