@@ -23,9 +23,6 @@ SEASON_CODES = {"Spring": 0, "Summer": 1, "Monsoon": 2, "Autumn": 3, "Winter": 4
 SEASON_DEFAULT = 2
 # Cover above a year is treated as a year.
 MAX_COVER_WEEKS = 52.0
-# Categories are turned into one indicator column each; more distinct labels
-# than this means the category column is not a category.
-MAX_CATEGORY_LABELS = 1_000
 
 MODEL_INPUTS = [
     "lag_1w",
@@ -138,13 +135,10 @@ def add_features(weekly: DataFrame) -> DataFrame:
     )
 
 
-def category_labels(weekly: DataFrame, max_labels: int = MAX_CATEGORY_LABELS) -> list[str]:
-    """Sorted distinct non-null categories, checked against ``max_labels``."""
-    labels = weekly.select("category").where(F.col("category").isNotNull()).distinct().limit(max_labels + 1)
-    values = sorted(r[0] for r in labels.collect())
-    if len(values) > max_labels:
-        raise ValueError(f"more than {max_labels} distinct categories; refusing to build indicator columns")
-    return values
+def category_labels(weekly: DataFrame) -> list[str]:
+    """Sorted distinct non-null categories."""
+    labels = weekly.select("category").where(F.col("category").isNotNull()).distinct()
+    return sorted(r[0] for r in labels.collect())
 
 
 def dummy_name(label: str) -> str:

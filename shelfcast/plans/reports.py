@@ -38,7 +38,7 @@ from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.plans.risk_run import run_risk
 from shelfcast.sources import schemas
 from shelfcast.sources.artifacts import write_artifact
-from shelfcast.sources.extracts import Extracts, extract_summary, read_extracts, read_sales, read_table
+from shelfcast.sources.extracts import Extracts, extract_summary, list_files, read_extracts, read_sales, read_table
 from shelfcast.sources.history import read_accuracy, write_evidence
 
 _STAGES: dict[tuple, object] = {}
@@ -49,7 +49,7 @@ def clear_stage_cache() -> None:
 
 
 def _stage(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), list_files(spark, folder), name)
     if key not in _STAGES:
         _STAGES[key] = build()
     return _STAGES[key]

@@ -19,14 +19,13 @@ import argparse
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import features, monitoring
 from shelfcast.operators.common import cut_lineage
 from shelfcast.plans import feature_build
 from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.plans.risk_run import run_risk
-from shelfcast.sources.history import append_accuracy, read_accuracy, write_status
+from shelfcast.sources.history import append_accuracy, read_accuracy, read_status, write_status
 from shelfcast.sources.extracts import read_extracts
 from shelfcast.operators.model import GbtSettings
 
@@ -55,16 +54,19 @@ def run_weekly_refresh(
         record = cut_lineage(monitoring.accuracy_record(run_at, fr.forecast, wide, fr.selection, rr.table))
     except Exception as err:
         if not dry_run:
-            write_status(spark, f"{base}/last_refresh.json", False, run_at, {"error": repr(err)[:2000]}, None)
+            write_status(spark, f"{base}/last_refresh.json", "failed", run_at, {"error": repr(err)}, None)
         raise
     if dry_run:
         return record
-    already = read_accuracy(spark, history).where(F.col("run_at") == F.lit(run_at).cast("timestamp")).limit(1).count()
-    if not already:
+    status, summary = f"{base}/last_refresh.json", record.first().asDict()
+    n_before = read_accuracy(spark, history).count()
+    last = read_status(spark, status)
+    # A run stopped between its append and its last stamp has left one row already.
+    appended = last.get("status") == "appending" and last["run_at"] == run_at.isoformat() and last["history_rows"] == n_before - 1
+    if not appended:
+        write_status(spark, status, "appending", run_at, summary, n_before)
         append_accuracy(record, history)
-    n_hist = read_accuracy(spark, history).count()
-    summary = record.first().asDict()
-    write_status(spark, f"{base}/last_refresh.json", True, run_at, summary, n_hist)
+    write_status(spark, status, "ok", run_at, summary, n_before + (not appended))
     return record
 
 
@@ -78,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     from shelfcast.session import get_session
 
-    run_at = datetime.fromisoformat(args.run_at) if args.run_at else datetime.now(timezone.utc).replace(tzinfo=None)
+    run_at = datetime.fromisoformat(args.run_at) if args.run_at else datetime.now(timezone.utc)
     run_weekly_refresh(get_session("weekly_refresh"), args.input, args.output, run_at, args.history, args.dry_run)
 
 

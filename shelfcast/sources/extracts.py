@@ -34,6 +34,23 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+def nan_free(df: DataFrame) -> DataFrame:
+    """``df`` with NaN read as null in every floating-point column, as in the extracts."""
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return df.withColumns({c: nan_to_null(F.col(c)) for c in floats})
+
+
+def list_files(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of every file of the tables in ``folder``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def _bind(df: DataFrame, schema: T.StructType, where: str) -> DataFrame:
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import monday
 from shelfcast.operators.cleaning import SALES_COLUMNS, repair_columns
 from shelfcast.sources import schemas
+from shelfcast.sources.extracts import nan_free
 from shelfcast.streaming.stock_latest import ROCKSDB
 from shelfcast.streaming.tables import read_partitioned, upsert_partitions
 
@@ -68,7 +69,7 @@ def weekly_from_rows(rows: DataFrame, lateness_days: int = LATENESS_DAYS) -> Dat
 
 
 def _with_token(df: DataFrame) -> DataFrame:
-    return df.select(
+    return nan_free(df).select(
         *SALES_COLUMNS,
         "exported_at",
         F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string")).alias("_token"),

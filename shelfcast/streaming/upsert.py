@@ -32,7 +32,7 @@ from pyspark.errors import AnalysisException
 from shelfcast.functions.columns import monday, utc_date
 from shelfcast.operators.cleaning import SALES_COLUMNS, repair_columns
 from shelfcast.sources import schemas
-from shelfcast.sources.extracts import _is_missing_path
+from shelfcast.sources.extracts import _is_missing_path, nan_free
 
 RESULT_SCHEMA = "sku_id string, week_start date, units_sold bigint, revenue double, lines bigint, last_export timestamp"
 _RAW = [f"raw_{c}" for c in SALES_COLUMNS]
@@ -64,6 +64,7 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
     """Merge one export's raw rows (six business columns and ``exported_at``) into the store."""
     spark = rows.sparkSession
     base = store.rstrip("/")
+    rows = nan_free(rows)
     raw = rows.select(*[F.col(c).alias(f"raw_{c}") for c in SALES_COLUMNS], *SALES_COLUMNS, "exported_at")
     first = raw.groupBy(*_RAW).agg(F.min_by(F.struct(*SALES_COLUMNS, "exported_at"), "exported_at").alias("r"))
     fixed = first.select(*_RAW, "r.*").select(*_RAW, *repair_columns(), "exported_at")
@@ -87,7 +88,7 @@ def _merge_staged(spark: SparkSession, staged: DataFrame, export: date, base: st
         cond = [staged[c].eqNullSafe(earlier[c]) for c in _RAW]
         fresh = staged.join(earlier, cond, "left_anti")
     (
-        fresh.repartition("week_start")
+        fresh.repartition("week_start", "sku_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_start", "export_week")
@@ -96,9 +97,8 @@ def _merge_staged(spark: SparkSession, staged: DataFrame, export: date, base: st
     # Every counted row of the touched weeks, later exports included, so that
     # re-applying an older export leaves the weeks exactly as they were.
     touched = _read_weeks(spark, f"{base}/counted", weeks, staged.schema)
-    # Partitioned by week first: the aggregate by (sku_id, week_start) needs no
-    # second exchange and each week is written as one file.
-    weekly = touched.repartition("week_start").groupBy("sku_id", "week_start").agg(
+    # One exchange spreads every week over tasks by SKU.
+    weekly = touched.groupBy("sku_id", "week_start").agg(
         F.sum("units_sold").cast("long").alias("units_sold"),
         F.sum(F.col("revenue").cast("decimal(38,9)")).cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
@@ -117,19 +117,12 @@ def _read_weeks(spark: SparkSession, folder: str, weeks: list[date], schema) ->
 
     The schema is given, so no file footers are read to infer it.
     """
-    import os
-
-    paths = [f"{folder}/week_start={w.isoformat()}" for w in weeks]
-    if "://" not in folder:
-        paths = [p for p in paths if os.path.isdir(p)]
+    named = [_fs(spark, f"{folder}/week_start={w.isoformat()}") for w in weeks]
+    paths = [fs.makeQualified(path).toString() for path, fs in named if fs.exists(path)]
     if not paths:
         return None
-    try:
-        return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return None
-        raise
+    base, fs = _fs(spark, folder)
+    return spark.read.schema(schema).option("basePath", fs.makeQualified(base).toString()).parquet(*paths)
 
 
 def _fs(spark: SparkSession, path: str):

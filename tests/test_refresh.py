@@ -10,7 +10,7 @@ import pytest
 
 from shelfcast.operators.model import GbtSettings
 from shelfcast.plans.weekly_refresh import run_weekly_refresh
-from shelfcast.sources.history import read_accuracy, read_status
+from shelfcast.sources.history import read_accuracy, read_status, write_status
 
 # A small booster keeps the run short; these tests are about the run log, not accuracy.
 QUICK = GbtSettings(max_iter=5)
@@ -24,18 +24,22 @@ def out_dir(tmp_path_factory):
     return str(tmp_path_factory.mktemp("refresh"))
 
 
-def test_two_refreshes_add_two_rows_and_a_rerun_adds_none(spark, small_dir, out_dir):
+def test_every_finished_refresh_adds_a_row_and_an_interrupted_one_adds_none_again(spark, small_dir, out_dir):
     history = f"{out_dir}/history.parquet"
     first = run_weekly_refresh(spark, small_dir, f"{out_dir}/run", T1, history, settings=QUICK).first()
     assert read_accuracy(spark, history).count() == 1
     run_weekly_refresh(spark, small_dir, f"{out_dir}/run", T1, history, settings=QUICK)
-    assert read_accuracy(spark, history).count() == 1
+    assert read_accuracy(spark, history).count() == 2
+    # As if the last run had stopped after its append: running it again must not append.
+    write_status(spark, f"{out_dir}/run/last_refresh.json", "appending", T1, {}, 1)
+    run_weekly_refresh(spark, small_dir, f"{out_dir}/run", T1, history, settings=QUICK)
+    assert read_accuracy(spark, history).count() == 2
     second = run_weekly_refresh(spark, small_dir, f"{out_dir}/run", T2, history, settings=QUICK).first()
     rows = read_accuracy(spark, history).orderBy("run_at").collect()
-    assert [r["run_at"] for r in rows] == [T1, T2]
+    assert [r["run_at"] for r in rows] == [T1, T1, T2]
     assert [first[c] for c in FIXED] == [second[c] for c in FIXED]
     status = read_status(spark, f"{out_dir}/run/last_refresh.json")
-    assert status["status"] == "ok" and status["history_rows"] == 2
+    assert status["status"] == "ok" and status["history_rows"] == 3
     for table in ("weekly_features.parquet", "weekly_features.csv", "forecast.parquet", "risk_scores.parquet", "risk_summary.parquet", "dq_report.parquet"):
         assert os.path.exists(f"{out_dir}/run/{table}")
 
