@@ -33,9 +33,9 @@ def match_rule(rules: dict[str, str]) -> Column:
     """The longest rule (host and path as one string) that fits ``host`` and ``path``; null if none does."""
     fitting = F.lit(None).cast("string")
     for rule in sorted(rules, key=lambda r: (len(r), r)):
-        host, _, path = rule.partition("/")
+        host = rule.split("/", 1)[0]
         same = (F.col("host") == host) | F.endswith(F.col("host"), F.lit("." + host))
-        fitting = F.when(same & F.startswith(F.col("path"), F.lit("/" + path)), rule).otherwise(fitting)
+        fitting = F.when(same & F.startswith(F.col("path"), F.lit(rule[len(host) :])), rule).otherwise(fitting)
     return fitting
 
 

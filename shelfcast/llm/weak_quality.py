@@ -17,6 +17,9 @@ from shelfcast.llm.text import bounded_sample, split_words
 from shelfcast.operators.common import cut_lineage
 
 VOTES = "_votes"
+# Labellers are set to spare good documents: at most this share of them gets a bad vote.
+# Without the bound the good class would explain rare defects by itself.
+GOOD_FLAGGED = 0.02
 
 
 def labellers() -> dict[str, Column]:
@@ -63,6 +66,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
         by_class = belief * counts
         rates = np.einsum("cp,vpl->cvl", by_class, votes) + 0.5
         rates /= rates.sum(axis=1, keepdims=True)
+        rates[0, 0] = np.minimum(rates[0, 0], GOOD_FLAGGED)
         size = np.log(by_class.sum(axis=1) + 0.5)
         odds = size[:, None] + np.einsum("vpl,cvl->cp", votes, np.log(rates))
         belief = np.exp(odds - odds.max(axis=0))
