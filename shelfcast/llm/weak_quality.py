@@ -77,7 +77,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     return right.sum(axis=0) / np.maximum(voted.sum(axis=0), 1e-9), good
 
 
-def score_quality(docs: DataFrame, train_rows: int = 3000, threshold: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, train_rows: int = 3000, threshold: float = 0.25) -> DataFrame:
     """``docs`` plus ``quality`` (0 to 1) and ``kept`` (quality at or above ``threshold``).
 
     Accuracies come from the votes on all documents; the linear scorer is fitted on
