@@ -9,6 +9,7 @@ with the rest of its neighbours.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,14 +22,34 @@ from shelfcast.operators.common import cut_lineage
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+MARKS = b".,;:!?#$%&*"
+
+
+class WordIds(dict):
+    """Token ids by word; ``rare`` adds those of the texts in hand once the table is full."""
+
+    rare: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        return self.rare[word]
+
+
+def ends_in_marks(word: bytes) -> bytes | None:
+    """The letters of a word that is only letters followed by marks, else None."""
+    stem = word.rstrip(MARKS)
+    if len(stem) in (0, len(word)):
+        return None
+    # Some letters become a letter and an accent, which would join the marks.
+    return stem if unicodedata.normalize("NFC", stem.decode()).lower().isalpha() else None
 
 
 class WordEncoder:
     """Token ids of whole texts from a tokenizer that folds case and never joins words across white space.
 
-    Up to ``CACHED_WORDS`` distinct words keep their ids (little-endian 32-bit
-    integers); rarer words that come later are encoded with each batch of texts.
+    It must also split letters from marks.  Up to about ``CACHED_WORDS`` distinct
+    words keep their ids (little-endian 32-bit integers); rarer words that come
+    later are encoded with each batch of texts.
     """
 
     def __init__(self, path: str):
@@ -37,25 +58,28 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.known = WordIds()
 
     def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not yet known; a letters-only word and its closing mark are encoded apart."""
-        ended = {w: w[:-1] for w in words if w[-1:] in (b".", b",") and w[:-1].decode(errors="ignore").isalpha()}
-        plain = list(({*words} - ended.keys() | set(ended.values()) | {b".", b","}).difference(self.known))
+        """Ids of words not yet known; letters and the marks after them are encoded apart."""
+        ended = {w: stem for w in words if (stem := ends_in_marks(w))}
+        parts = set(ended.values()).union(w[len(stem) :] for w, stem in ended.items())
+        plain = list((words - ended.keys() | parts).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
         found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(plain, encoded, strict=True)}
-        if len(self.known) < CACHED_WORDS:
-            self.known.update(found)
+        self.known.rare = found
         for w, stem in ended.items():
-            found[w] = b"".join([found[x] if x in found else self.known[x] for x in (stem, w[-1:])])
+            found[w] = self.known[stem] + self.known[w[len(stem) :]]
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.encode().lower().split() for t in texts]
         new = set().union(*split).difference(self.known)
-        found, known = (self._look_up(new) if new else {}), self.known
-        return [b"".join([known[w] if w in known else found[w] for w in words]) for words in split]
+        if new:
+            found = self._look_up(new)
+            if len(self.known) < CACHED_WORDS:
+                self.known.update(found)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -130,8 +154,9 @@ def pack_documents(
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoders.setdefault(tokenizer, None) or WordEncoder(tokenizer)
-        _encoders[tokenizer] = encoder
+        if tokenizer not in _encoders:
+            _encoders[tokenizer] = WordEncoder(tokenizer)
+        encoder = _encoders[tokenizer]
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
