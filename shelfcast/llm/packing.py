@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -82,7 +83,10 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-_encoders: dict[str, WordEncoder] = {}
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that they share the known words."""
+    return WordEncoder(path)
 
 
 class OpenSequences:
@@ -154,9 +158,7 @@ def pack_documents(
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
-        encoder = _encoders[tokenizer]
+        encoder = shared_encoder(tokenizer)
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
