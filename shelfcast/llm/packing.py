@@ -28,29 +28,10 @@ MARKS = b".,;:!?#$%&*"
 
 
 class WordIds(dict):
-    """Token ids by word; ``rare`` adds those of the texts in hand once the table is full."""
+    """Token ids (little-endian 32-bit integers) by word, each encoded when first asked for.
 
-    rare: dict[bytes, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self.rare[word]
-
-
-def ends_in_marks(word: bytes) -> bytes | None:
-    """The letters of a word that is only letters followed by marks, else None."""
-    stem = word.rstrip(MARKS)
-    if len(stem) in (0, len(word)):
-        return None
-    # Some letters become a letter and an accent, which would join the marks.
-    return stem if unicodedata.normalize("NFC", stem.decode()).lower().isalpha() else None
-
-
-class WordEncoder:
-    """Token ids of whole texts from a tokenizer that folds case and never joins words across white space.
-
-    It must also split letters from marks.  Up to about ``CACHED_WORDS`` distinct
-    words keep their ids (little-endian 32-bit integers); rarer words that come
-    later are encoded with each batch of texts.
+    The tokenizer must fold case, split letters from marks and never join words.
+    Up to ``CACHED_WORDS`` words are kept; rarer words that come later are encoded anew.
     """
 
     def __init__(self, path: str):
@@ -59,34 +40,34 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known = WordIds()
-
-    def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not yet known; letters and the marks after them are encoded apart."""
-        ended = {w: stem for w in words if (stem := ends_in_marks(w))}
-        parts = set(ended.values()).union(w[len(stem) :] for w, stem in ended.items())
-        plain = list((words - ended.keys() | parts).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(plain, encoded, strict=True)}
-        self.known.rare = found
-        for w, stem in ended.items():
-            found[w] = self.known[stem] + self.known[w[len(stem) :]]
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode().lower().split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        if new:
-            found = self._look_up(new)
-            if len(self.known) < CACHED_WORDS:
-                self.known.update(found)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)
+        if word.isalpha():  # ASCII letters alone need no normalising or splitting
+            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+        elif 0 < len(stem) < len(word) and stays_letters(stem):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of a whole text; none for null."""
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
+
+
+def stays_letters(word: bytes) -> bool:
+    """Whether normalising leaves only letters: an accent split off one would join the marks after it."""
+    return word.isalpha() or unicodedata.normalize("NFC", word.decode()).lower().isalpha()
 
 
 @cache
-def shared_encoder(path: str) -> WordEncoder:
+def shared_encoder(path: str) -> WordIds:
     """One encoder for all tasks that a worker process runs, so that they share the known words."""
-    return WordEncoder(path)
+    return WordIds(path)
 
 
 class OpenSequences:
@@ -162,11 +143,10 @@ def pack_documents(
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
-                encoded = encoder.encode([t or "" for t in part["text"]])
                 rows = [
                     row
-                    for doc_id, data in zip(part["doc_id"], encoded, strict=True)
-                    for row in cut_pieces(None if pd.isna(doc_id) else int(doc_id), data + end, size)
+                    for doc_id, text in zip(part["doc_id"], part["text"], strict=True)
+                    for row in cut_pieces(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + end, size)
                 ]
                 yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
