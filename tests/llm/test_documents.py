@@ -109,7 +109,7 @@ def test_packing_round_trip(spark, corpus):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = [r for r in corpus if r[0] != 904] + [(908, "It's THE <|endoftext|> é. ΑΣ Σ. don't, a..", "en", "s", None, None)]
+    rows = [r for r in corpus if r[0] != 904] + [(908, "It's THE <|endoftext|> é. ΑΣ Σ. don't, a.. xİ. \ufb1d. a1. 's. Naïve!?", "en", "s", None, None)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), path, size=256).collect()
     by_doc: dict = {}
     for p in sorted(pieces, key=lambda p: p.piece):
