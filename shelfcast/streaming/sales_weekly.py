@@ -9,8 +9,9 @@ and summed per stripped SKU id and week.
 Deduplication keeps its keys in the state store rather than evicting them by
 watermark, so the result is exact and does not depend on batch sizes or on
 the order files arrive in; RocksDB keeps that state on executor disks.
-Updated weekly rows are upserted each micro-batch into a Parquet table
-partitioned by week, rewriting only the weeks the batch touches.
+Each micro-batch adds its updated weekly rows to the stored table, whose
+readers take the newest row per SKU and week, so no stored week is ever
+rewritten and a crash loses none.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shelfcast.operators.cleaning import SALES_COLUMNS, repair_columns
 from shelfcast.sources import schemas
 from shelfcast.sources.extracts import nan_free
 from shelfcast.streaming.stock_latest import ROCKSDB
-from shelfcast.streaming.tables import read_partitioned, upsert_partitions
+from shelfcast.streaming.tables import add_batch, read_latest
 
 LATENESS_DAYS = 21
 MICROS_PER_DAY = 86_400_000_000
@@ -103,14 +104,14 @@ def run_sales_stream(
     weekly = (
         weekly_from_rows(stream, lateness_days)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: upsert_partitions(spark, df, target, ["sku_id", "week_start"], "week_start"))
+        .foreachBatch(lambda df, batch_id: add_batch(df, target, batch_id))
         .option("checkpointLocation", f"{checkpoint_location.rstrip('/')}/weekly")
         .trigger(availableNow=True)
         .start()
     )
     weekly.awaitTermination()
     late.awaitTermination()
-    return read_partitioned(spark, target, RESULT_SCHEMA).select(*[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
+    return read_latest(spark, target, ["sku_id", "week_start"], RESULT_SCHEMA)
 
 
 def weekly_sales_batch(sales_with_export: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:

@@ -60,44 +60,25 @@ def upsert(batch: DataFrame, target: str, keys: list[str], version: int) -> None
     )
 
 
-def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, keys: list[str], part: str) -> None:
-    """Replace or insert the batch's rows by ``keys`` in a table partitioned by ``part``.
+def add_batch(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Store the batch's rows in a folder of their own; writing a batch again replaces only that folder.
 
-    Only the partitions the batch touches are read and rewritten (dynamic
-    partition overwrite), so a batch costs what it touches, not the table.
-    Batch rows carry complete values (not increments), so writing the same
-    batch again after a failure gives the same table.
+    For tables too large to rewrite per batch.  Rows carry complete values, not
+    increments, so ``read_latest`` needs nothing but the newest row of each key,
+    and a write that stops half-way leaves all earlier rows in place.
     """
-    base = target.rstrip("/")
-    batch = batch.persist()
+    batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+
+
+def read_latest(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row of each key over all stored batches; an empty frame of ``schema`` before the first."""
     try:
-        touched = [r[0] for r in batch.select(part).distinct().collect()]
-        if not touched:
-            return
-        existing = [p for p in (f"{base}/{part}={v.isoformat() if hasattr(v, 'isoformat') else v}" for v in touched) if _exists(spark, p)]
-        merged = batch
-        if existing:
-            current = spark.read.schema(batch.schema).option("basePath", base).parquet(*existing)
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        (
-            merged.repartition(part)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(base)
-        )
-    finally:
-        batch.unpersist()
-
-
-def read_partitioned(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The whole partitioned table, or an empty frame of ``schema`` before the first batch."""
-    if not _exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        stored = spark.read.schema(f"{schema}, batch bigint").parquet(target)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return spark.createDataFrame([], schema)
+        raise
+    columns = [c for c in stored.columns if c != "batch"]
+    values = F.struct(*[c for c in columns if c not in keys])
+    newest = stored.groupBy(*keys).agg(F.max_by(values, "batch").alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*columns)

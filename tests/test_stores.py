@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 
 from shelfcast.operators.features import category_labels
 from shelfcast.sources.history import read_accuracy
+from shelfcast.streaming.tables import add_batch, read_latest
 from shelfcast.streaming.upsert import apply_export, read_weekly
 
 SALES = "date date, sku_id string, units_sold double, revenue double, unit_price double, promo_flag int, exported_at timestamp"
@@ -38,3 +40,19 @@ def test_history_with_a_column_in_two_types(spark, tmp_path):
     for kind in ("int", "bigint"):
         spark.sql(f"select timestamp'2024-01-01' as run_at, cast(8 as {kind}) as horizon_weeks").write.mode("append").parquet(path)
     assert [r.horizon_weeks for r in read_accuracy(spark, path).collect()] == [8, 8]
+
+
+def test_a_batch_lost_while_written_costs_no_earlier_rows(spark, tmp_path):
+    schema, target = "sku string, week int, units long", str(tmp_path / "weekly")
+    assert read_latest(spark, target, ["sku", "week"], schema).count() == 0
+    batches = [[("A", 1, 5), ("B", 1, 7), (None, 1, 1)], [("A", 1, 6), (None, 1, None)]]
+
+    def stored() -> set:
+        return set(map(tuple, read_latest(spark, target, ["sku", "week"], schema).collect()))
+
+    for i, rows in enumerate(batches):
+        add_batch(spark.createDataFrame(rows, schema), target, i)
+    shutil.rmtree(f"{target}/batch=1")  # as a stop in the middle of the write leaves it
+    assert stored() == set(batches[0])
+    add_batch(spark.createDataFrame(batches[1], schema), target, 1)
+    assert stored() == {("A", 1, 6), ("B", 1, 7), (None, 1, None)}
