@@ -85,23 +85,21 @@ def demand_windows(forecast: DataFrame, inventory: DataFrame, horizon: int) -> D
     )
 
 
-def risk_scores(inventory: DataFrame, windows: DataFrame) -> DataFrame:
-    """Weeks of cover and the two risk scores per SKU of ``inventory``."""
-    j = inventory.join(windows, "sku_id", "left")
+def add_risk_scores(stock: DataFrame) -> DataFrame:
+    """``stock`` (inventory with its demand windows) plus weeks of cover and the two risk scores per SKU."""
     d = F.greatest(F.coalesce(F.col("avg_weekly_demand"), F.lit(MIN_DEMAND)), F.lit(MIN_DEMAND))
-    projected = F.col("on_hand_units") + F.col("on_order_units")
-    so_cover = clip(projected / d, 0.0, MAX_COVER)
-    os_cover = clip(F.col("on_hand_units") / d, 0.0, MAX_COVER)
-    return j.select(
-        "sku_id",
-        d.alias("avg_weekly_demand"),
-        projected.alias("projected_stock"),
-        so_cover.alias("stockout_cover_weeks"),
-        os_cover.alias("overstock_cover_weeks"),
-    ).select(
-        "*",
-        F.coalesce(rnd(1 - F.col("stockout_cover_weeks") / MAX_COVER, 4), F.lit(0.0)).alias("stockout_risk"),
-        F.coalesce(rnd(F.col("overstock_cover_weeks") / MAX_COVER, 4), F.lit(0.0)).alias("overstock_risk"),
+    based = stock.withColumns({"avg_weekly_demand": d, "projected_stock": F.col("on_hand_units") + F.col("on_order_units")})
+    covered = based.withColumns(
+        {
+            "stockout_cover_weeks": clip(F.col("projected_stock") / F.col("avg_weekly_demand"), 0.0, MAX_COVER),
+            "overstock_cover_weeks": clip(F.col("on_hand_units") / F.col("avg_weekly_demand"), 0.0, MAX_COVER),
+        }
+    )
+    return covered.withColumns(
+        {
+            "stockout_risk": F.coalesce(rnd(1 - F.col("stockout_cover_weeks") / MAX_COVER, 4), F.lit(0.0)),
+            "overstock_risk": F.coalesce(rnd(F.col("overstock_cover_weeks") / MAX_COVER, 4), F.lit(0.0)),
+        }
     )
 
 
@@ -156,13 +154,8 @@ def reorder_qty_column() -> F.Column:
 
 
 def score_all(inventory: DataFrame, windows: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    """Every per-SKU risk column in one projection over inventory, windows and scores."""
-    scores = risk_scores(inventory, windows)
-    base = (
-        inventory.join(windows, "sku_id", "left")
-        .drop("avg_weekly_demand")
-        .join(scores, "sku_id", "left")
-    )
+    """Every per-SKU risk column in one projection over inventory and its demand windows."""
+    base = add_risk_scores(inventory.join(windows, "sku_id", "left"))
     base = base.withColumn("quadrant", quadrant_of(threshold=threshold)).withColumn(
         "recommended_action", action_of(F.col("quadrant"))
     )
