@@ -35,6 +35,7 @@ from shelfcast.operators.common import checkpoint_dir, cut_lineage
 from shelfcast.operators.recursion import recursive_forecast, stand_in_predictor
 from shelfcast.plans import feature_build
 from shelfcast.plans.forecast_run import run_forecast
+from shelfcast.plans.planning_run import export_list, run_planning
 from shelfcast.plans.risk_run import run_risk
 from shelfcast.sources import schemas
 from shelfcast.sources.artifacts import write_artifact
@@ -148,8 +149,10 @@ def _requests(spark: SparkSession, folder: str):
     return req.prepare_requests(read_table(spark, folder, "sku_requests", schemas.SKU_REQUESTS))
 
 
-def _export(df: DataFrame, columns: list[str], spark: SparkSession, name: str) -> None:
-    df.select(*columns).write.mode("overwrite").option("header", True).csv(f"{scratch_dir(spark, name)}/{name}.csv")
+def _export(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """``df``, after its CSV copy for planners is written."""
+    export_list(df, name, scratch_dir(spark, name))
+    return df
 
 
 # ---------------------------------------------------------------- sources and jobs
@@ -260,7 +263,7 @@ def dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder).sales
+    return cleaning.clean_sales(read_sales(spark, folder))
 
 
 def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,15 +272,16 @@ def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_sku_master(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder).sku_master
+    return cleaning.clean_sku_master(read_table(spark, folder, "sku_master", schemas.SKU_MASTER, with_ordinal=True))
 
 
 def clean_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder).calendar.drop("ordinal")
+    days = read_table(spark, folder, "retail_calendar", schemas.RETAIL_CALENDAR, with_ordinal=True)
+    return cleaning.clean_calendar(days).drop("ordinal")
 
 
 def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder).inventory
+    return cleaning.clean_inventory(read_table(spark, folder, "inventory_snapshots", schemas.INVENTORY_SNAPSHOTS))
 
 
 def tag_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,15 +507,11 @@ def demand_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_actions(spark: SparkSession, folder: str) -> DataFrame:
-    out = planning.priority_actions(_filtered(spark, folder))
-    _export(out, ["sku_id", "category", "subcategory", "recommended_action", "sales_at_risk", "stockout_risk"], spark, "priority_actions")
-    return out
+    return _export(planning.priority_actions(_filtered(spark, folder)), spark, "priority_actions")
 
 
 def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
-    out = planning.reorder_plan(_filtered(spark, folder))
-    _export(out, ["sku_id", "category", "subcategory", "on_hand_units", "suggested_reorder_qty", "unit_cost", "po_value", "lead_time_days"], spark, "reorder_plan")
-    return out
+    return _export(planning.reorder_plan(_filtered(spark, folder)), spark, "reorder_plan")
 
 
 def reorder_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -523,9 +523,7 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stockout_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    out = _alerts(spark, folder)
-    _export(out, ["sku_id", "category", "subcategory", "stockout_risk", "stockout_cover_weeks", "avg_weekly_demand", "sales_at_risk", "trend_pct"], spark, "stockout_alerts")
-    return out
+    return _export(_alerts(spark, folder), spark, "stockout_alerts")
 
 
 def alerts_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,15 +535,18 @@ def alert_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def markdown_plan(spark: SparkSession, folder: str) -> DataFrame:
-    out = planning.markdown_plan(_filtered(spark, folder))
-    _export(out, ["sku_id", "category", "subcategory", "overstock_risk", "excess_units", "list_price", "discount", "new_price", "locked_capital"], spark, "markdown_plan")
-    return out
+    return _export(planning.markdown_plan(_filtered(spark, folder)), spark, "markdown_plan")
 
 
 def markdown_totals(spark: SparkSession, folder: str) -> DataFrame:
     return planning.markdown_totals(planning.markdown_plan(_filtered(spark, folder)))
 
 
+def export_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the four exported planning lists, read back from their files."""
+    return run_planning(_weekly(spark, folder), risk_run_job(spark, folder), scratch_dir(spark, "planning_run"))
+
+
 def revenue_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return planning.revenue_kpi(_weekly(spark, folder))
 

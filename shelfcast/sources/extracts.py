@@ -86,20 +86,22 @@ def _raw_csv(spark: SparkSession, path: str, with_ordinal: bool) -> DataFrame:
 
 
 def _attach_ordinal(df: DataFrame) -> DataFrame:
-    """Replace (_file, _row) by a zero-based position over all files in path order.
+    """Replace (_file, _row) by a position over all files in path order.
 
-    Per-file row counts are tiny (one row per file), so the offsets are computed
-    on that small table and broadcast back instead of numbering rows globally.
+    ``_row`` rises within a file; where it starts at zero without gaps, so does the
+    position.  Offsets are one row per file, so they are computed on that small
+    table and broadcast back instead of numbering rows globally.
     """
-    sizes = df.groupBy("_file").agg(F.max("_row").alias("_last"), F.count("*").alias("_n"))
+    sizes = df.groupBy("_file").agg(F.min("_row").alias("_first"), (F.max("_row") - F.min("_row") + 1).alias("_n"))
     offsets = sizes.select(
         "_file",
+        "_first",
         (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
     return (
         df.join(F.broadcast(offsets), "_file")
-        .withColumn(ORDINAL, (F.col("_off") + F.col("_row")).cast("long"))
-        .drop("_file", "_row", "_off")
+        .withColumn(ORDINAL, (F.col("_off") + F.col("_row") - F.col("_first")).cast("long"))
+        .drop("_file", "_row", "_off", "_first")
     )
 
 

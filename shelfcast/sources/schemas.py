@@ -138,6 +138,21 @@ FORECAST = T.StructType(
 )
 
 # Raw extract name -> (file stem, schema, short name used in quality reports).
+_RISK_TEXTS = ("sku_id", "category", "subcategory", "quadrant", "recommended_action")
+_RISK_COUNTS = ("on_hand_units", "on_order_units", "projected_stock", "suggested_reorder_qty", "lead_time_days", "reorder_point")
+_RISK_NUMBERS = (
+    "stockout_risk", "overstock_risk", "demand_over_lead", "demand_over_horizon", "avg_weekly_demand", "shortfall_units",
+    "excess_units", "sales_at_risk", "locked_capital", "value_at_stake", "list_price", "unit_cost",
+    "stockout_cover_weeks", "overstock_cover_weeks",
+)
+RISK_SCORES = T.StructType(
+    [
+        T.StructField(name, kind)
+        for names, kind in ((_RISK_TEXTS, T.StringType()), (_RISK_COUNTS, T.LongType()), (_RISK_NUMBERS, T.DoubleType()))
+        for name in names
+    ]
+)
+
 RAW_EXTRACTS = {
     "sales": ("sales_daily", SALES_DAILY),
     "sku_master": ("sku_master", SKU_MASTER),
