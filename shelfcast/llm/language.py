@@ -60,10 +60,12 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
 def fit_languages(labelled: DataFrame, per_language: int = 800, seed: int = 0) -> LanguageModel:
     """Learn from rows with text and a non-null ``lang``, about ``per_language`` of each language.
 
-    The sample is bounded by that parameter and chosen by a hash of the text.
+    The sample is bounded by that parameter and chosen by a hash of the text; of equal
+    texts one is learned from, so a text copied many times can't swell it.
     """
     rows = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    distinct = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    counts = {r.lang: r.texts for r in rows.groupBy("lang").agg(distinct).collect()}
     languages = tuple(sorted(counts))
     if not languages:
         return LanguageModel((), np.ones((0, 1)), np.zeros((0, 1)), np.zeros(1))
@@ -71,7 +73,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 800, seed: int = 0) -
     bucket = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000))
     for lang, n in counts.items():
         chosen = chosen | ((F.col("lang") == lang) & (bucket < int(1_000_000 * min(1.0, per_language / n))))
-    x, target = collect_profiles(rows.where(chosen), "lang", fold_case=True)
+    x, target = collect_profiles(rows.where(chosen).dropDuplicates(["text", "lang"]), "lang", fold_case=True)
     codes = codewords(len(languages))
     place = np.array([languages.index(t) for t in target])
     share = np.bincount(place, minlength=len(languages))

@@ -97,7 +97,7 @@ def score_quality(docs: DataFrame, train_rows: int = 3000, threshold: float = 0.
     rated = voted.join(F.broadcast(posterior), VOTES).select("doc_id", "_good").dropDuplicates(["doc_id"])
     sides = [bounded_sample(rated.where(side), "doc_id", train_rows // 2) for side in ("_good < 0.5", "_good >= 0.5")]
     chosen = F.broadcast(sides[0].union(sides[1]))
-    sample = docs.select("doc_id", "text").where("length(text) > 0").join(chosen, "doc_id")
+    sample = docs.select("doc_id", "text").where("length(text) > 0").join(chosen, "doc_id").dropDuplicates(["doc_id"])
     xs, target = collect_profiles(sample, "_good", fold_case=False)
     if not len(xs):
         return unscored

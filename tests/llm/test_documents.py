@@ -173,6 +173,14 @@ def test_language_of_held_out_texts(spark):
     assert language.fit_languages(docs.limit(0)).decode("abc") == ("und", 0.0, True)
 
 
+def test_a_language_of_copies_is_learned(spark):
+    rng = random.Random(6)
+    copied = prose(rng, 30, "abcde")
+    rows = [(copied, "aa")] * 3000 + [(prose(rng, 30, "ghijk"), "bb") for _ in range(100)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.decode(copied)[0] == "aa" and model.decode(prose(rng, 30, "ghijk"))[0] == "bb"
+
+
 def test_toxic_words_raise_the_grade(spark):
     # "zork" and its inflections stand for abusive words.
     rng = random.Random(2)
