@@ -2,8 +2,9 @@
 
 Each source's documents form shards, each shard's words one stream cut into equal
 blocks.  Sources get whole blocks by highest quotients of their target, shards
-likewise within their source, and every shard then takes its quota of blocks,
-evenly spread from a seeded start.  A block is taken twice at most.
+likewise within their source, and every shard then takes its quota of blocks in a
+row from a seeded start, so only the documents at the ends of that run are cut.  A
+block is taken twice at most.
 """
 
 from __future__ import annotations
@@ -61,18 +62,16 @@ def highest_quotients(parties: DataFrame, group: list[str], party: str, votes: s
     return won.groupBy(*parties.columns).agg((F.first("_base") + F.sum("_won")).alias("quota"))
 
 
-def taken_before(at: Column, block: int) -> Column:
-    """Words a shard's mix takes among the first ``at`` of its stream.
+def extra_words(block: int) -> list[tuple[Column, Column]]:
+    """(first, end) of a document's words within the blocks its shard takes beyond whole rounds.
 
-    Every block is taken ``_rounds`` times, and ``_more`` of the ``_blocks`` once
-    more: those where ``(j * _more + _start) / _blocks`` passes a whole number.
+    Those are ``_more`` blocks in a row from block ``_start``; what passes the last of
+    the ``_blocks`` goes on at the first.  So a document has two such ranges, mostly
+    empty (``end`` <= ``first``) or all of it.
     """
-    j = F.floor(at / block)
-
-    def chosen(i: Column) -> Column:
-        return F.floor((i * F.col("_more") + F.col("_start")) / F.col("_blocks"))
-
-    return F.col("_rounds") * at + chosen(j) * block + (chosen(j + 1) - chosen(j)) * (at - j * block)
+    begin, end = F.col("_start") * block, (F.col("_start") + F.col("_more")) * block
+    runs = [(F.lit(0), end - F.col("_blocks") * block), (begin, end)]
+    return [(F.greatest(a - F.col("_from"), F.lit(0)), F.least(b - F.col("_from"), F.col("_size"))) for a, b in runs]
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, block: int = 32, shard_docs: int = 4096) -> DataFrame:
@@ -120,31 +119,35 @@ def mix_sources(docs: DataFrame, seed: int = 0, block: int = 32, shard_docs: int
     joined = placed.alias("d").join(
         dealt_quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d._shard") == F.col("q._shard"))
     )
-    taken = (taken_before(F.col("_to"), block) - taken_before(F.col("_from"), block)).cast("long")
+    joined = joined.withColumn("_size", F.col("size"))
+    extra = sum(F.greatest(end - first, F.lit(0)) for first, end in extra_words(block))
+    taken = (F.col("_rounds") * F.col("size") + extra).cast("long")
     return joined.select("d.doc_id", "d.source", "size", "source_size", "target", taken.alias("taken"),
-                         "_text_key", "_from", "_blocks", "_rounds", "_more", "_start")
+                         "_text_key", "_size", "_from", "_blocks", "_rounds", "_more", "_start")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, block: int = 32) -> DataFrame:
     """The mix as rows of ``docs``, with its columns.
 
     A document appears once for each round its whole shard is taken, and once more
-    with only the words of the blocks taken beyond that (its white space is kept).
+    with its words in the blocks taken beyond that (white space is kept).  If those are
+    its beginning and its end without the middle, they are two rows, never joined.
     Documents of which nothing is taken, such as empty ones, are left out.  Rows
     equal in id and text share one decision.
     """
     plan = mix_sources(docs, seed, block).where(F.col("taken") > 0)
-    plan = plan.select(F.col("doc_id").alias("_id"), "_text_key", "_from", "_blocks", "_rounds", "_more", "_start")
+    plan = plan.select(F.col("doc_id").alias("_id"), "_text_key", "_size", "_from", "_blocks", "_rounds", "_more", "_start")
     plan = plan.dropDuplicates(["_id", "_text_key"])
     chosen = docs.withColumn("_key", F.xxhash64("text")).join(
         plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key"))
     )
     pieces = F.regexp_extract_all("text", F.lit(GAP[:-1] + "*" + WORD + GAP[:-1] + "*"), F.lit(0))
-    in_block = F.array_join(
-        F.filter(pieces, lambda _, i: taken_before(F.col("_from") + i + 1, block) - taken_before(F.col("_from") + i, block) > F.col("_rounds")),
-        "",
-    )
+
+    def words_between(first: Column, end: Column) -> Column:
+        some = F.array_join(F.slice(pieces, (first + 1).cast("int"), (end - first).cast("int")), "")
+        return F.when(end - first == F.col("_size"), F.col("text")).when(end > first, some).otherwise("")
+
+    parts = [words_between(first, end) for first, end in extra_words(block)]
     whole = F.array_repeat(F.col("text"), F.col("_rounds").cast("int"))
-    parts = F.when(F.col("_more") > 0, F.array(in_block)).otherwise(F.array().cast("array<string>"))
-    texts = chosen.withColumn("_part", F.explode(F.concat(whole, parts))).where(F.col("_part") != "")
+    texts = chosen.withColumn("_part", F.explode(F.concat(whole, F.array(*parts)))).where(F.col("_part") != "")
     return texts.select(*[F.col("_part").alias("text") if c == "text" else F.col(c) for c in docs.columns])

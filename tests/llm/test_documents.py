@@ -141,6 +141,25 @@ def test_mix_reaches_its_targets(spark, corpus):
     assert mixed.columns == docs.columns and mixed.where("text is null or text = ''").isEmpty()
 
 
+def test_mixed_texts_have_no_gaps(spark):
+    rng = random.Random(7)
+    texts = {i: f" {prose(rng, 150)}\n{prose(rng, 150)} " for i in range(90)}
+    # Source s9 is a single long document, so both ends of what is taken lie in it.
+    rows = [(i, t, f"s{i % 3}") for i, t in texts.items()] + [(99, prose(rng, 2000), "s9")]
+    texts[99] = rows[-1][1]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        taken = {r.doc_id: r.taken for r in mixing.mix_sources(docs, seed).collect()}
+        cut: dict[str, set] = {}
+        words = dict.fromkeys(texts, 0)
+        for r in mixing.mixed_documents(docs, seed).collect():
+            assert r.text in texts[r.doc_id]
+            words[r.doc_id] += len(r.text.split())
+            if r.text != texts[r.doc_id]:
+                cut.setdefault(r.source, set()).add(r.doc_id)
+        assert words == taken and all(len(ids) <= 2 for ids in cut.values())
+
+
 def test_identifiers_are_found_and_masked(spark):
     # Invented addresses and numbers.
     text = "Mail a.b@c.example.org, x@y or 10.0.0.1 and 300.1.1.1; +1 (555) 010-2030, 4111 1111 1111 1111."
