@@ -55,23 +55,25 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, ``node`` (a hash of the whole set, null if empty) and its ``KEPT`` smallest hashes."""
+    """doc_id, text_key, n_shingles, ``node`` (a hash of the whole set, null if empty) and its ``KEPT`` smallest hashes."""
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             rows = []
-            for doc_id, text in zip(f["doc_id"], f["text"], strict=True):
+            for doc_id, key, text in zip(f["doc_id"], f["text_key"], f["text"], strict=True):
                 s = shingle_hashes(text)
                 node = xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None
-                rows.append((None if pd.isna(doc_id) else int(doc_id), len(s), node, s[:KEPT]))
-            yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "n_shingles": [r[1] for r in rows],
-                                "node": pd.array([r[2] for r in rows], "Int64"), "smallest": [r[3] for r in rows]})
+                rows.append((None if pd.isna(doc_id) else int(doc_id), key, len(s), node, s[:KEPT]))
+            yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "text_key": [r[1] for r in rows],
+                                "n_shingles": [r[2] for r in rows], "node": pd.array([r[3] for r in rows], "Int64"),
+                                "smallest": [r[4] for r in rows]})
 
-    return docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, node long, smallest array<long>")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return keyed.mapInPandas(describe, "doc_id long, text_key long, n_shingles long, node long, smallest array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, n, shingles) for the documents named by ``wanted`` (node, doc_id)."""
+    """(node, n, shingles) for the documents named by ``wanted`` (node, doc_id, text_key); doc_id may be null."""
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -80,9 +82,10 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             out = pd.DataFrame({"node": nodes, "n": [len(s) for s in found], "shingles": found})
             yield out[out["node"] == f["node"].to_numpy()]
 
-    wanted = wanted.select("node", F.col("doc_id").alias("id"))
+    wanted = wanted.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    rows = docs.select("doc_id", "text").join(side, F.col("doc_id") == F.col("id")).select("node", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    rows = docs.select("doc_id", "text").join(side, same).select("node", "text")
     return rows.mapInPandas(sets, "node long, n long, shingles array<long>").dropDuplicates(["node"])
 
 
@@ -92,7 +95,7 @@ def possible_partners(classes: DataFrame) -> DataFrame:
     shared = cells.groupBy("cell").count().where("count > 1").select("cell")
     hits = cells.where(F.col("at") < PROBED).join(shared, "cell").groupBy("node").agg(F.count("*").alias("hits"))
     need = F.when(F.col("n_shingles") <= PROBED, F.ceil(F.col("n_shingles") * 0.8 - 1e-9)).otherwise(FOUND)
-    return classes.join(hits, "node").where(F.col("hits") >= need).select("node", "doc_id")
+    return classes.join(hits, "node").where(F.col("hits") >= need).select("node", "doc_id", "text_key")
 
 
 def overlapping_regions(sets: DataFrame) -> DataFrame:
@@ -219,10 +222,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     once, whatever their number.
     """
     described = cut_lineage(describe_sets(docs))
+    # A set is named by its smallest doc_id, or by none if all its rows lack one, and that row's text.
+    row = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("row")
     classes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest")
+        row, F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest")
     )
-    classes = cut_lineage(classes)
+    classes = cut_lineage(classes.select("node", "row.doc_id", "row.text_key", "n_shingles", "smallest"))
     sets = cut_lineage(shingle_sets(docs, cut_lineage(possible_partners(classes))))
     members = cut_lineage(sets.join(overlapping_regions(sets), "node").select("region", "node", "shingles"))
     sizes = cut_lineage(members.groupBy("region").agg(F.count("*").alias("rows")))
@@ -235,7 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = classes.select("node", "doc_id").join(label, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
     smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = cut_lineage(named.join(smallest, "label").select("node", "component_id"))
-    answer = described.drop("smallest").join(named, "node", "left")
+    answer = described.drop("smallest", "text_key").join(named, "node", "left")
     return answer.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -79,6 +79,15 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, region_ro
     assert sorted(map(tuple, got), key=key) == sorted(expected, key=key)
 
 
+def test_texts_without_id_link_documents(spark):
+    words = prose(random.Random(8), 200).split()
+    chain = [(2, " ".join(words[:80])), (None, " ".join(words[:70])), (1, " ".join(words[:60]))]
+    rows = [*chain, (3, " ".join(words[100:160])), (None, " ".join(words[100:165])), (None, " ".join(words[100:165]))]
+    assert classes(rows) == [1, 1, 1, 3, 3, 3] and classes([chain[0], chain[2]]) == [2, 1]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 1), (0, 3), (0, 3), (1, 1), (2, 1), (3, 3)]
+
+
 def test_one_document_of_each_class_stays(spark, corpus):
     docs = spark.createDataFrame(corpus, SCHEMA)
     kept = jaccard_join.drop_near_duplicates(docs)
