@@ -213,13 +213,11 @@ def join_large_regions(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return links.union(meet(cut_lineage(outside.select("node", "region"))))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id for every row of ``docs`` (doc_id, text).
+def classify_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key, n_shingles, component_id, first_key for every row of ``docs``: see ``near_duplicates``.
 
-    Two documents are linked when the Jaccard similarity of their shingle sets is at
-    least 0.8; component_id is the smallest doc_id reachable by links.  Documents
-    without words (null or blank text) are linked with nothing.  Equal sets meet
-    once, whatever their number.
+    ``text_key`` is a hash of the text.  component_id and ``first_key`` are the id and
+    text hash of the class's first document; the id alone may name several texts.
     """
     described = cut_lineage(describe_sets(docs))
     # A set is named by its smallest doc_id, or by none if all its rows lack one, and that row's text.
@@ -237,24 +235,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if not large.isEmpty():
         links = links.union(join_large_regions(cut_lineage(members.join(large, "region", "left_semi")), large))
     label = connected_components(links)
-    named = classes.select("node", "doc_id").join(label, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
-    smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    named = cut_lineage(named.join(smallest, "label").select("node", "component_id"))
-    answer = described.drop("smallest", "text_key").join(named, "node", "left")
-    return answer.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.join(label, "node", "left").select("node", "doc_id", "text_key", F.coalesce("label", "node").alias("label"))
+    first = named.groupBy("label").agg(row).select("label", F.col("row.doc_id").alias("component_id"), F.col("row.text_key").alias("first_key"))
+    named = cut_lineage(named.join(first, "label").select("node", "component_id", "first_key"))
+    answer = described.drop("smallest").join(named, "node", "left")
+    return answer.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "first_key")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id for every row of ``docs`` (doc_id, text).
+
+    Two documents are linked when the Jaccard similarity of their shingle sets is at
+    least 0.8; component_id is the smallest doc_id reachable by links.  Documents
+    without words (null or blank text) are linked with nothing.  Equal sets meet
+    once, whatever their number.
+    """
+    return classify_documents(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with the smallest doc_id.
 
-    A repeated doc_id keeps one row.  Documents without an id or without words stay.
+    Texts that share a doc_id are judged each by itself, and rows equal in both keep
+    one.  Documents without an id or without words stay.
     """
-    classes = cut_lineage(near_duplicates(docs).where("doc_id is not null and n_shingles > 0"))
-    surplus = classes.where("component_id <> doc_id").select("doc_id").distinct()
+    rows = cut_lineage(classify_documents(docs).where("doc_id is not null and n_shingles > 0"))
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    names = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    surplus = rows.where("component_id <> doc_id or first_key <> text_key").select(*names).distinct()
     surplus = F.broadcast(surplus) if surplus.count() <= BROADCAST_ROWS else surplus
-    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
-    repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(surplus, same, "left_anti")
+    repeated = rows.groupBy(*names).count().where("count > 1").drop("count")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)

@@ -97,6 +97,15 @@ def test_one_document_of_each_class_stays(spark, corpus):
     assert sorted(ids) == sorted(firsts)
 
 
+def test_texts_sharing_an_id_are_judged_apart(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(5, a), (5, b), (3, a + " more"), (7, c), (7, d), (7, d), (8, e), (8, e + " more"), (9, d)]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((r.doc_id, r.text) for r in kept)
+    assert len(left) == 5 and {(3, a + " more"), (5, b), (7, c), (7, d)} < set(left) and left[-1][0] == 8
+
+
 def test_counts_equal_brute_force(spark, corpus):
     rows = [*corpus, (907, "a b c a b c a\n# x\n# x\n\n|&", "en", "s", None, None)]
     got = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")).collect()
