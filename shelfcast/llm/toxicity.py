@@ -99,10 +99,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, m
             for text, label in zip(f["text"], f["toxic"], strict=True):
                 n[int(label)] += 1
                 (toxic if label else clean).update(text_features(text))
-        rows = [(k, v, clean[k]) for k, v in toxic.items()]
+        rows = [(k, toxic[k], clean[k]) for k in toxic.keys() | clean.keys()]
         yield pd.DataFrame([*rows, ("", n[1], n[0])], columns=["feature", "toxic", "clean"])
 
-    # A feature that is rare in toxic texts of one task is still counted in clean ones of others.
+    # Every task reports all its features: one that it saw only in clean texts may be in toxic ones of others.
     sample = sample.repartition(4)
     counts = sample.mapInPandas(count_features, "feature string, toxic long, clean long").groupBy("feature").sum("toxic", "clean")
     counts = counts.toDF("feature", "toxic", "clean")

@@ -230,6 +230,20 @@ def test_toxic_words_raise_the_grade(spark):
     assert toxicity.drop_toxic(spark.createDataFrame(ODD, SCHEMA), labels).count() == len(ODD)
 
 
+def test_chance_words_are_no_toxic_features(spark):
+    # "zork" stands for an abusive word.  Each "q" word is in 3 of 60 toxic and 5 of 540 clean texts: under tenfold.
+    rng = random.Random(10)
+    texts = [[*(["zork"] if i < 60 else []), prose(rng, 20)] for i in range(600)]
+    chance = ["q" + "".join(rng.choices("rstuvwxyz", k=2)) for _ in range(60)]
+    for word in set(chance):
+        for i in rng.sample(range(60), 3) + rng.sample(range(60, 600), 5):
+            texts[i].insert(0, word)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(600)], "doc_id long, toxic int")
+    weights = toxicity.fit_toxicity(docs, labels).weights
+    assert "zork" in weights and not set(chance) & set(weights)
+
+
 def test_weak_labels_separate_junk(spark):
     rng = random.Random(3)
     good = [(i, prose(rng, 60)) for i in range(200)]
