@@ -47,21 +47,32 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("a", "b").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, turns: int, damping: float) -> DataFrame:
-    """(host, score): personalised PageRank of ``seeds`` (host, seed) along ``links`` (a, b, links)."""
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float, damping: float) -> DataFrame:
+    """(host, score): personalised PageRank of ``seeds`` (host, seed) along ``links`` (a, b, links).
+
+    Scores only grow from turn to turn.  The last turn is the one in which none grew
+    by more than ``tolerance`` of itself, so every host that links reach has a score.
+    """
     out = links.groupBy("a").agg(F.sum("links").alias("all"))
     weighted = cut_lineage(links.join(out, "a").select("a", "b", (F.col("links") / F.col("all")).alias("weight")))
     scores = seeds.select("host", F.col("seed").alias("score")).where("score > 0")
     if weighted.isEmpty():
         return scores
     base = seeds.select("host", ((1 - damping) * F.col("seed")).alias("score"))
-    for _ in range(turns):
+    scores = base.where("score > 0")
+    while True:
         passed = weighted.join(scores, F.col("a") == F.col("host")).select(F.col("b").alias("host"), (damping * F.col("weight") * F.col("score")).alias("score"))
-        scores = cut_lineage(base.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")).where("score > 0"))
-    return scores
+        new = base.unionByName(passed).withColumn("before", F.lit(0.0))
+        old = scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        both = new.unionByName(old).groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
+        both = cut_lineage(both.where("score > 0"))
+        scores = both.select("host", "score")
+        grown = both.agg(F.max(1 - F.col("before") / F.col("score"))).first()[0]
+        if grown is None or grown <= tolerance:
+            return scores
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], turns: int = 8, damping: float = 0.85, ratio: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], tolerance: float = 1e-4, damping: float = 0.85, ratio: float = 1.0) -> DataFrame:
     """page_id, host, path, rule, verdict, trust, distrust for every row of ``pages`` (page_id, url, html).
 
     ``rules`` maps host and path prefixes to ``allow`` or ``block``; the longest
@@ -80,9 +91,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], turns: int = 8, damping:
         )
     )
     links = cut_lineage(host_links(split))
-    trust = spread(links, seeds.select("host", F.col("good").alias("seed")), turns, damping)
+    trust = spread(links, seeds.select("host", F.col("good").alias("seed")), tolerance, damping)
     back = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "links")
-    distrust = spread(back, seeds.select("host", F.col("bad").alias("seed")), turns, damping)
+    distrust = spread(back, seeds.select("host", F.col("bad").alias("seed")), tolerance, damping)
     hosts = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host", "full")
     hosts = hosts.na.fill(0.0, ["trust", "distrust"])
     judged = ruled.drop("html").join(hosts, "host", "left").na.fill(0.0, ["trust", "distrust"])

@@ -29,6 +29,19 @@ def test_rules_and_link_trust(spark):
     assert url_trust.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_trust_reaches_distant_hosts(spark):
+    hosts = [f"h{i}.example" for i in range(12)]
+    rows = [(i, f"http://{h}/", f'<a href="http://{b}/">') for i, (h, b) in enumerate(zip(hosts, [*hosts[1:], "bad.example"], strict=True))]
+    pages = spark.createDataFrame([*rows, (99, "http://bad.example/", "")], "page_id long, url string, html string")
+    got = url_trust.judge_urls(pages, {"bad.example": "block"}).collect()
+    assert {r.verdict for r in got} == {"block"}
+    # Two hosts that link each other: the sum over all walks is known.
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "a string, b string, links long")
+    seeds = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "host string, seed double")
+    scores = {r.host: r.score for r in url_trust.spread(links, seeds, 1e-2, 0.5).collect()}
+    assert abs(scores["a"] - 2 / 3) < 0.02 and abs(scores["b"] - 1 / 3) < 0.02
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 8))
