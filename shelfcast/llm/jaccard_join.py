@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
@@ -176,41 +176,75 @@ def join_small_regions(members: DataFrame) -> DataFrame:
     return members.groupBy("region").applyInPandas(join, "a long, b long")
 
 
-def join_large_regions(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The same for regions too large for one task: pivots meet every block of their region.
+def distance_cell(first: Column, second: Column) -> Column:
+    """Number of the cell of a set with these distances to two pivots, each cut into bands a little wider than the radius."""
+    return (F.floor(first / (RADIUS + 1e-6)) * 10 + F.floor(second / (RADIUS + 1e-6))).cast("long")
+
+
+def cells_within_radius(cell: Column) -> Column:
+    """The cells that the triangle inequality leaves for partners of a set in ``cell``: its own and the adjacent ones."""
+    return F.transform(F.array(*[F.lit(10 * i + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]), lambda step: cell + step)
+
 
-    First a few pivots per region, then every set that is not in the region's largest
-    class, in blocks of its own.
+def meet_pivots(sets: DataFrame, pivots: DataFrame, only_linked: bool) -> DataFrame:
+    """(region, a, b, linked, distance) of ``pivots`` to the ``sets`` of their cell, both (region, cell, node, shingles).
+
+    Both sides are dealt out in blocks, and each block of pivots meets each block of sets.
     """
 
-    def meet(pivots: DataFrame) -> DataFrame:
-        """Links between ``pivots`` (node, region) and all sets of their regions."""
-
-        def compare(f: pd.DataFrame) -> pd.DataFrame:
-            region, nodes, found = Region(list(f["shingles"])), f["node"].to_numpy(), []
-            for i in np.flatnonzero(f["pivot"].to_numpy()):
-                found.append(pd.DataFrame({"a": nodes[i], "b": nodes[region.compare(i)[0]]}))
-            return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-
-        counts = pivots.groupBy("region").agg(F.ceil(F.count("*") / REGION_ROWS).alias("groups"))
-        blocked = members.join(sizes, "region").join(counts, "region")
-        dealt = blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("rows") / REGION_ROWS)))
-        each = F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)
-        left = dealt.select("region", "node", "shingles", "block", F.explode(each).alias("group"), F.lit(False).alias("pivot"))
-        blocks = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("rows") / REGION_ROWS) - 1)
-        right = blocked.join(pivots.select("node"), "node").withColumn("group", F.pmod(F.xxhash64("node", F.lit(1)), F.col("groups")))
-        right = right.select("region", "node", "shingles", F.explode(blocks).alias("block"), "group", F.lit(True).alias("pivot"))
-        return left.unionByName(right).groupBy("region", "block", "group").applyInPandas(compare, "a long, b long")
+    def compare(f: pd.DataFrame) -> pd.DataFrame:
+        region, nodes, found = Region(list(f["shingles"])), f["node"].to_numpy(), []
+        for i in np.flatnonzero(f["pivot"].to_numpy()):
+            linked, distance = region.compare(i)
+            kept = linked if only_linked else np.ones(len(nodes), bool)
+            found.append(pd.DataFrame({"a": nodes[i], "b": nodes[kept], "linked": linked[kept], "distance": distance[kept]}))
+        out = pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "linked": [], "distance": []})
+        return out.assign(region=f["region"].iloc[0])[["region", "a", "b", "linked", "distance"]]
+
+    place = ["region", "cell"]
+    blocks = sets.groupBy(*place).agg(F.ceil(F.count("*") / REGION_ROWS).alias("blocks"))
+    groups = pivots.groupBy(*place).agg(F.ceil(F.count("*") / REGION_ROWS).alias("groups"))
+    counts = cut_lineage(blocks.join(groups, place))
+
+    def numbers(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    own = [*place, "node", "shingles"]
+    left = sets.join(counts, place).select(
+        *own, F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), numbers("groups").alias("group"), F.lit(False).alias("pivot")
+    )
+    right = pivots.join(counts, place).select(
+        *own, numbers("blocks").alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), F.col("groups")).alias("group"), F.lit(True).alias("pivot")
+    )
+    return left.unionByName(right).groupBy(*place, "block", "group").applyInPandas(
+        compare, "region long, a long, b long, linked boolean, distance double"
+    )
+
+
+def join_large_regions(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The same for regions too large for one task: pivots meet their region in blocks.
 
+    First a few pivots per region meet all its sets.  Then every set that is not in the
+    region's largest class meets those that its distances to two of the first pivots do
+    not exclude.
+    """
     share = F.pmod(F.xxhash64("node", F.lit(2)), F.ceil(F.col("rows") / PIVOTS)) == 0
-    chosen = members.join(sizes, "region").where(share).select("node", "region")
-    links = cut_lineage(meet(chosen))
-    label = connected_components(links)
-    placed = members.select("node", "region").join(label, "node", "left")
+    everywhere = members.withColumn("cell", F.lit(0).cast("long"))
+    chosen = everywhere.join(sizes, "region").where(share).drop("rows")
+    found = cut_lineage(meet_pivots(everywhere, chosen, only_linked=False))
+    links = found.where("linked").select("a", "b")
+    ends = found.groupBy("region").agg(F.min("a").alias("first"), F.max("a").alias("second"))
+    away = found.join(ends, "region").where("a = first or a = second").groupBy(F.col("b").alias("node")).agg(
+        distance_cell(F.max(F.when(F.col("a") == F.col("first"), F.col("distance"))),
+                      F.max(F.when(F.col("a") == F.col("second"), F.col("distance")))).alias("cell")
+    )
+    placed = members.join(away, "node", "left").withColumn("cell", F.coalesce("cell", F.lit(0).cast("long")))
+    placed = cut_lineage(placed.join(connected_components(links), "node", "left"))
     counts = placed.where("label is not null").groupBy("region", "label").count()
     largest = counts.groupBy("region").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     outside = placed.join(largest, "region", "left").where("label is null or largest is null or label <> largest")
-    return links.union(meet(cut_lineage(outside.select("node", "region"))))
+    later = outside.select("region", F.explode(cells_within_radius(F.col("cell"))).alias("cell"), "node", "shingles")
+    return links.union(meet_pivots(placed, later, only_linked=True).select("a", "b"))
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:

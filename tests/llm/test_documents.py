@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import identifiers, jaccard_join, language, mixing, packing, quality_rules, toxicity, weak_quality
 
@@ -79,6 +80,17 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, region_ro
     assert sorted(map(tuple, got), key=key) == sorted(expected, key=key)
 
 
+def test_distances_to_pivots_exclude_far_sets(spark):
+    steps = [i / 20 for i in range(21)]
+    sets = spark.createDataFrame([(a, b) for a in steps for b in steps], "a double, b double")
+    sets = sets.withColumn("cell", jaccard_join.distance_cell(F.col("a"), F.col("b")))
+    rows = sets.withColumn("met", jaccard_join.cells_within_radius(F.col("cell"))).collect()
+    for x in rows:
+        for y in rows:
+            apart = max(abs(x.a - y.a), abs(x.b - y.b))
+            assert y.cell in x.met if apart <= 0.2 + 1e-9 else apart < 0.41 or y.cell not in x.met
+
+
 def test_texts_without_id_link_documents(spark):
     words = prose(random.Random(8), 200).split()
     chain = [(2, " ".join(words[:80])), (None, " ".join(words[:70])), (1, " ".join(words[:60]))]
