@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from shelfcast.llm import (
     nearest,
     packing,
     quality_rules,
+    subword_scores,
     toxicity,
     url_trust,
+    vector_codes,
     weak_quality,
 )
 
@@ -100,3 +103,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in identifiers.KINDS]
     digest = F.sha2(identifiers.span_list("base").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, identifiers.span_list("spans").alias("spans"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every vector, its error, and the error of all vectors with its label."""
+    coded, codebooks = vector_codes.encode_vectors(_table(spark, folder, "embeddings"), ["vec_id", "label"])
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; those with crc32(doc_id) mod 7 = 2 are held out of the training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = subword_scores.score_texts(docs, ~held_out, path)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
