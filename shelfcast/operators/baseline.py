@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import iso_week
 from shelfcast.functions.metrics import bias_expr, mae_expr, wape_expr
-from shelfcast.operators.common import bounded_broadcast
 
 HORIZON = 8
 N_SPLITS = 5
@@ -27,6 +26,8 @@ MODEL_MIN_START = 8
 # Band of the baseline forecast: plus or minus a quarter.
 FIXED_BAND = 0.25
 
+BASELINE_OOF = "fold int, sku_id string, week_start date, actual long, baseline_forecast double"
+
 
 def seasonal_naive(weekly: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Next ``horizon`` weeks per SKU, each after that SKU's own last week."""
@@ -101,34 +102,47 @@ def rolling_folds(weekly: DataFrame, n_splits: int = N_SPLITS, test_size: int =
     return spark.createDataFrame([tuple(f.__dict__.values()) for f in folds], schema)
 
 
-def baseline_backtest(weekly: DataFrame, folds: DataFrame) -> DataFrame:
+def baseline_backtest(weekly: DataFrame, folds: list[Fold]) -> DataFrame:
     """Out-of-sample baseline predictions on every baseline fold, in one plan.
 
-    Training statistics are computed per (fold, SKU) and per (fold, SKU, ISO
-    week) from rows before each fold's test start; test rows of SKUs with no
-    training row are dropped.  The fold table has one row per fold, so it is
-    broadcast and joined by range.
+    One aggregation per SKU and ISO week holds, for every fold, the same week's last
+    units before the fold's test start, and the test rows of that ISO week; sums over
+    the SKU give its mean.  Test rows of SKUs with no training row are dropped.
     """
-    f = bounded_broadcast(folds.where("baseline_ok").select("fold", "test_start", "test_end"))
-    w = weekly.select("sku_id", "week_start", F.col("units_sold").alias("actual"))
-    train = w.join(f, F.col("week_start") < F.col("test_start"))
-    test = w.join(f, (F.col("week_start") >= F.col("test_start")) & (F.col("week_start") <= F.col("test_end")))
-    per_sku = train.groupBy("fold", "sku_id").agg(F.avg(F.col("actual").cast("double")).alias("mean_units"))
-    per_week = train.groupBy("fold", "sku_id", iso_week("week_start").alias("iso")).agg(
-        F.max_by(F.col("actual").cast("double"), "week_start").alias("same_week_units")
-    )
-    scored = (
-        test.withColumn("iso", iso_week("week_start"))
-        .join(per_sku, ["fold", "sku_id"], "inner")
-        .join(per_week, ["fold", "sku_id", "iso"], "left")
-    )
-    value = F.coalesce(F.col("same_week_units"), F.col("mean_units"))
+    usable = [f for f in folds if f.baseline_ok]
+    if not usable:
+        return weekly.sparkSession.createDataFrame([], BASELINE_OOF)
+    w = weekly.select("sku_id", "week_start", F.col("units_sold").alias("actual"), iso_week("week_start").alias("iso"))
+    units, week = F.col("actual").cast("double"), F.col("week_start")
+    tested = F.coalesce(*[F.when(week.between(f.test_start, f.test_end), F.lit(i)) for i, f in enumerate(usable)])
+    per_fold = []
+    for i, f in enumerate(usable):
+        before = week < F.lit(f.test_start)
+        per_fold += [
+            F.max_by(units, F.when(before, week)).alias(f"same_{i}"),
+            F.sum(F.when(before, units)).alias(f"sum_{i}"),
+            F.count(F.when(before, units)).alias(f"count_{i}"),
+        ]
+    tests = F.collect_list(F.when(tested.isNotNull(), F.struct(tested.alias("at"), "week_start", "actual"))).alias("tests")
+    # Dealt by SKU once, for both the aggregation and the sums over the SKU.
+    by_week = w.repartition("sku_id").groupBy("sku_id", "iso").agg(*per_fold, tests)
+    sku = Window.partitionBy("sku_id")
+    known = F.array(*[
+        F.struct(
+            F.lit(f.fold).alias("fold"),
+            F.sum(f"count_{i}").over(sku).alias("rows"),
+            F.coalesce(F.col(f"same_{i}"), F.try_divide(F.sum(f"sum_{i}").over(sku), F.sum(f"count_{i}").over(sku))).alias("value"),
+        )
+        for i, f in enumerate(usable)
+    ])
+    rows = by_week.select("sku_id", known.alias("known"), "tests").select("sku_id", "known", F.inline("tests"))
+    scored = rows.select("sku_id", "week_start", "actual", F.col("known")[F.col("at")].alias("k")).where("k.rows > 0")
     return scored.select(
-        F.col("fold").cast("int"),
+        F.col("k.fold").cast("int").alias("fold"),
         "sku_id",
         "week_start",
         F.col("actual").cast("long"),
-        F.when(value < 0, F.lit(0.0)).otherwise(value).alias("baseline_forecast"),
+        F.when(F.col("k.value") < 0, F.lit(0.0)).otherwise(F.col("k.value")).alias("baseline_forecast"),
     )
 
 

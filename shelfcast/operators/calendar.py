@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import day_of_week, iso_week
+from shelfcast.functions.columns import day_of_week, iso_week, monday
 from shelfcast.operators.common import bounded_broadcast
 
 # Month number -> season name used by the planning calendar.
@@ -67,3 +68,18 @@ def tag_promotions(calendar: DataFrame, windows: DataFrame) -> DataFrame:
         F.max_by("promo_event", "window_no").alias("promo_event"),
         F.max("window_no").alias("window_no"),
     )
+
+
+def event_weeks(windows: DataFrame, holidays: DataFrame, first: date, last: date) -> DataFrame:
+    """(week_start, promo_weeks, is_holiday_week) for the Monday weeks from ``first`` to ``last`` that hold an event.
+
+    A week counts if any of its days lies in a promotion window, both ends included, or is a
+    listed holiday.  Windows with a null end or a start after the end cover nothing.
+    """
+    start = F.greatest(monday("start_date"), F.lit(first))
+    end = F.least("end_date", F.date_add(F.lit(last), 6))
+    covered = windows.where((F.col("start_date") <= F.col("end_date")) & (start <= end))
+    promoted = covered.select(F.explode(F.sequence(start, end, F.expr("interval 7 days"))).alias("week_start"), F.lit(1).alias("p"), F.lit(0).alias("h"))
+    days_off = holidays.select(monday("holiday_date").alias("week_start"), F.lit(0).alias("p"), F.lit(1).alias("h"))
+    listed = promoted.union(days_off.where(F.col("week_start").between(first, last)))
+    return listed.groupBy("week_start").agg(F.max("p").alias("promo_weeks"), F.max("h").alias("is_holiday_week"))

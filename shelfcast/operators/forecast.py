@@ -26,37 +26,44 @@ BAND_ALPHA = 0.8
 OOF_SCHEMA = "fold int, sku_id string, week_start date, units_sold bigint, prediction double"
 
 
-def model_backtest(
+def fit_folds(
     weekly: DataFrame, folds: list[Fold], settings: gbt.GbtSettings | None = None, parallelism: int | None = None
-) -> DataFrame:
-    """Refit per expanding fold and score the fold's test weeks one step ahead.
+) -> dict[int, PipelineModel]:
+    """The model of each fold, fitted on the weeks before its test weeks.
 
     ``weekly`` must carry the category indicators and should be materialised,
     since every fold reads it.  Folds with under 50 training rows or without
-    test rows are skipped; SKUs unseen in training are scored too.  The folds
-    are independent, so they are fitted concurrently (``parallelism`` fits at
-    a time, default all); each fit is a chain of short Spark jobs that alone
-    leaves most executor cores idle.
+    test rows are left out.  The folds are independent, so they are fitted
+    concurrently (``parallelism`` fits at a time, default all); each fit is a
+    chain of short Spark jobs that alone leaves most executor cores idle.
     """
-    spark: SparkSession = weekly.sparkSession
     cols = model_input_columns(weekly)
 
-    def fit_fold(f: Fold) -> DataFrame | None:
+    def fit_fold(f: Fold) -> PipelineModel | None:
         train = weekly.where(F.col("week_start") < F.lit(f.test_start))
-        test = weekly.where((F.col("week_start") >= F.lit(f.test_start)) & (F.col("week_start") <= F.lit(f.test_end)))
-        if train.limit(gbt.MIN_TRAIN_ROWS).count() < gbt.MIN_TRAIN_ROWS or test.limit(1).count() == 0:
+        if train.limit(gbt.MIN_TRAIN_ROWS).count() < gbt.MIN_TRAIN_ROWS or _test_rows(weekly, f).limit(1).count() == 0:
             return None
-        fitted = gbt.train_model(train, cols, settings)
-        return gbt.predict_model(fitted, test).select(F.lit(f.fold).cast("int").alias("fold"), "*")
+        return gbt.train_model(train, cols, settings)
 
     usable = [f for f in folds if f.model_ok]
     if not usable:
-        return spark.createDataFrame([], OOF_SCHEMA)
+        return {}
     with ThreadPoolExecutor(max_workers=parallelism or len(usable)) as pool:
-        parts = [p for p in pool.map(fit_fold, usable) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], OOF_SCHEMA)
-    return union_all(parts)
+        return {f.fold: m for f, m in zip(usable, pool.map(fit_fold, usable), strict=True) if m is not None}
+
+
+def _test_rows(weekly: DataFrame, f: Fold) -> DataFrame:
+    return weekly.where((F.col("week_start") >= F.lit(f.test_start)) & (F.col("week_start") <= F.lit(f.test_end)))
+
+
+def model_backtest(weekly: DataFrame, folds: list[Fold], fitted: dict[int, PipelineModel]) -> DataFrame:
+    """Every fold's test weeks, scored one step ahead by its model of ``fit_folds``; SKUs unseen in training are scored too."""
+    parts = [
+        gbt.predict_model(fitted[f.fold], _test_rows(weekly, f)).select(F.lit(f.fold).cast("int").alias("fold"), "*")
+        for f in folds
+        if f.fold in fitted
+    ]
+    return union_all(parts) if parts else weekly.sparkSession.createDataFrame([], OOF_SCHEMA)
 
 
 def _fold_table(spark: SparkSession, folds: list[Fold]) -> DataFrame:

@@ -16,6 +16,7 @@ themselves; recursion relies on the stored training medians.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -32,6 +33,7 @@ SCALED_COL = "_scaled_prediction"
 LABEL_COL = "_label"
 # Folds with fewer training rows than this are not fitted.
 MIN_TRAIN_ROWS = 50
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,10 @@ class GbtSettings:
 
 
 def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact median of each column's non-null values (mean of the middle two on an even count)."""
-    return exact_median(df, columns)
+    """Exact median of each column that holds nulls (mean of the middle two on an even count); None for the others."""
+    gaps = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    found = exact_median(df, [c for c, n in zip(columns, gaps, strict=True) if n])
+    return {c: found.get(c) for c in columns}
 
 
 def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
@@ -75,25 +79,52 @@ def _impute_stage(medians: dict[str, float | None]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(f'`{c}`' for c in medians)}), {cols} FROM __THIS__")
 
 
-def _label_scale(train: DataFrame) -> float:
-    """Typical one-week change of units, used to scale the label for absolute loss."""
+@dataclass(frozen=True)
+class TrainingProfile:
+    """Row count, label scale and typical input values of the training rows."""
+
+    rows: int
+    scale: float
+    typical: dict[str, float | None]
+
+
+def training_profile(train: DataFrame, cols: list[str]) -> TrainingProfile:
+    """One pass over the training rows.
+
+    The scale is the typical one-week change of units, as a power of two: units
+    divided by it are exact, and so are their sums in any order.
+    """
     row = train.agg(
-        F.avg(F.abs(F.col("units_sold") - F.col("lag_1w"))).alias("step"), F.avg(F.abs("units_sold")).alias("level")
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("units_sold") - F.col("lag_1w"))).alias("step"),
+        F.avg(F.abs("units_sold")).alias("level"),
+        *[F.percentile_approx(F.col(c).cast("double"), 0.5).alias(f"m{i}") for i, c in enumerate(cols)],
     ).first()
-    for v in (row["step"], row["level"]):
-        if v is not None and v > 0:
-            return float(v)
-    return 1.0
+    size = next((float(v) for v in (row["step"], row["level"]) if v is not None and v > 0), 1.0)
+    return TrainingProfile(row["rows"], 2.0 ** round(math.log2(size)), {c: row[f"m{i}"] for i, c in enumerate(cols)})
+
+
+def fixed_layout(train: DataFrame, rows: int) -> DataFrame:
+    """``train`` dealt by key to as many partitions as its row count asks for, each sorted by key.
+
+    Subsampling draws by partition and position, so the same rows then give the same model however they arrive.
+    """
+    return train.repartition(-(-rows // ROWS_PER_PARTITION) or 1, "sku_id", "week_start").sortWithinPartitions("sku_id", "week_start")
 
 
 def train_model(
     train: DataFrame, feature_cols: list[str] | None = None, settings: GbtSettings | None = None
 ) -> PipelineModel:
-    """Fit the pipeline on ``train`` (weekly feature rows with ``units_sold``)."""
+    """Fit the pipeline on ``train`` (weekly feature rows with ``units_sold``, one per SKU and week).
+
+    The model keeps a fill value for every input: the exact median if training rows
+    lack some, else an approximate one for rows scored later.
+    """
     s = settings or GbtSettings()
     cols = feature_cols or model_input_columns(train)
-    medians = column_medians(train, cols)
-    scale = _label_scale(train)
+    profile = training_profile(train, cols)
+    medians = {c: profile.typical[c] if m is None else m for c, m in column_medians(train, cols).items()}
+    scale = profile.scale
     gbt = GBTRegressor(
         featuresCol=FEATURES_COL,
         labelCol=LABEL_COL,
@@ -118,7 +149,7 @@ def train_model(
         stages=[_impute_stage(medians), VectorAssembler(inputCols=cols, outputCol=FEATURES_COL), gbt, scale_back]
     )
     labelled = train.withColumn(LABEL_COL, F.col("units_sold").cast("double") / F.lit(scale))
-    return pipeline.fit(labelled)
+    return pipeline.fit(fixed_layout(labelled, profile.rows))
 
 
 def model_inputs(model: PipelineModel) -> list[str]:

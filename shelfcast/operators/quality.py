@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.columns import monday, utc_date
-from shelfcast.operators.common import union_all
+from shelfcast.operators.common import cut_lineage, union_all
 from shelfcast.sources import schemas
 from shelfcast.sources.extracts import Extracts
 
@@ -171,7 +171,11 @@ def dq_report(extracts: Extracts, profile: DataFrame | None = None) -> DataFrame
 
 
 def profile_report_rows(profile: DataFrame) -> DataFrame:
-    """The feature-table profile as quality-report rows (table ``weekly_features``)."""
+    """The feature-table profile as quality-report rows (table ``weekly_features``).
+
+    The profile has one row per column; it is computed once and stored, as every part below reads it.
+    """
+    profile = cut_lineage(profile)
     head = profile.select("n_rows", "n_skus", "first_week", "last_week", "total_nulls").limit(1)
     return union_all(
         [

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import clip, last_valid, rnd
+from shelfcast.operators.common import cut_lineage
 
 # Cover at or beyond this many weeks counts as fully covered.
 MAX_COVER = 16.0
@@ -166,6 +167,7 @@ def score_all(inventory: DataFrame, windows: DataFrame, threshold: float = HIGH_
 def risk_table(inventory: DataFrame, forecast: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
     """The 25-column risk table, largest value at stake first (nulls last), then by id."""
     h = forecast_horizon(forecast).first()["horizon_weeks"]
+    inventory = cut_lineage(inventory)
     windows = demand_windows(forecast, inventory, int(h))
     scored = score_all(inventory, windows, threshold)
     return scored.select(*RISK_TABLE_COLUMNS).orderBy(F.col("value_at_stake").desc_nulls_last(), "sku_id")

@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from shelfcast.operators import (
     baseline,
     calendar,
+    changes,
     cleaning,
     enrich,
     features,
     forecast as fc,
+    horizon,
     model as gbt,
     monitoring,
     planning,
     quality,
+    readout,
     requests as req,
     risk,
 )
@@ -41,6 +44,7 @@ from shelfcast.sources import schemas
 from shelfcast.sources.artifacts import write_artifact
 from shelfcast.sources.extracts import Extracts, extract_summary, list_files, read_extracts, read_sales, read_table
 from shelfcast.sources.history import read_accuracy, write_evidence
+from shelfcast.streaming.stock_latest import latest_stock
 
 _STAGES: dict[tuple, object] = {}
 
@@ -90,13 +94,18 @@ def _folds(spark: SparkSession, folder: str) -> list[baseline.Fold]:
 def _baseline_oof(spark: SparkSession, folder: str) -> DataFrame:
     return _stage(
         spark, folder, "baseline_oof",
-        lambda: cut_lineage(baseline.baseline_backtest(_weekly(spark, folder), baseline.rolling_folds(_weekly(spark, folder)))),
+        lambda: cut_lineage(baseline.baseline_backtest(_weekly(spark, folder), _folds(spark, folder))),
     )
 
 
+def _fold_models(spark: SparkSession, folder: str) -> dict:
+    return _stage(spark, folder, "fold_models", lambda: fc.fit_folds(_wide(spark, folder), _folds(spark, folder)))
+
+
 def _model_oof(spark: SparkSession, folder: str) -> DataFrame:
     return _stage(
-        spark, folder, "model_oof", lambda: cut_lineage(fc.model_backtest(_wide(spark, folder), _folds(spark, folder)))
+        spark, folder, "model_oof",
+        lambda: cut_lineage(fc.model_backtest(_wide(spark, folder), _folds(spark, folder), _fold_models(spark, folder))),
     )
 
 
@@ -119,7 +128,7 @@ def _baseline_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.latest_inventory(_weekly(spark, folder))
+    return _stage(spark, folder, "latest", lambda: cut_lineage(risk.latest_inventory(_weekly(spark, folder))))
 
 
 def _windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +462,24 @@ def model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return fc._rounded(banded, fc.MODEL_LABEL, fc.last_row_attributes(wide))
 
 
+def horizon_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the forecast as delivered, each prediction feeding the next, against the seasonal baseline."""
+    wide, folds = _wide(spark, folder), _folds(spark, folder)
+    forecasts = horizon.fold_forecasts(wide, folds, _fold_models(spark, folder), fc.recursion_carry(wide))
+    return horizon.horizon_backtest(forecasts, _baseline_oof(spark, folder), folds)
+
+
+def promo_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's forecast with the coming promotions and holidays, beside the one that assumes none."""
+    wide = _wide(spark, folder)
+    ends = wide.groupBy("sku_id").agg(F.max("week_start").alias("last")).agg(F.min("last"), F.max("last")).first()
+    first, last = (end + timedelta(days=7 * weeks) for end, weeks in zip(ends, (1, baseline.HORIZON), strict=True))
+    windows = read_table(spark, folder, "promo_windows", schemas.PROMO_WINDOWS)
+    holidays = read_table(spark, folder, "holiday_dates", schemas.HOLIDAY_DATES)
+    events = calendar.event_weeks(windows, holidays, first, last)
+    return horizon.promo_forecast(wide, _fitted(spark, folder), fc.recursion_carry(wide), events)
+
+
 # ---------------------------------------------------------------- risk
 
 def latest_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,8 +527,23 @@ def filter_risk(spark: SparkSession, folder: str) -> DataFrame:
     return _filtered(spark, folder)
 
 
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock that the risk scores rest on beside the newest snapshot of every SKU."""
+    snapshots = read_table(spark, folder, "inventory_snapshots", schemas.INVENTORY_SNAPSHOTS)
+    return changes.stock_reconciliation(_latest(spark, folder), latest_stock(snapshots))
+
+
+def threshold_study(spark: SparkSession, folder: str) -> DataFrame:
+    return readout.threshold_study(_scored(spark, folder))
+
+
 # ---------------------------------------------------------------- planning views
 
+def executive_readout(spark: SparkSession, folder: str) -> DataFrame:
+    last = _weekly(spark, folder).agg(F.max("week_start")).first()[0]
+    return readout.executive_readout(_risk(spark, folder), _baseline_forecast(spark, folder), last)
+
+
 def demand_trend(spark: SparkSession, folder: str) -> DataFrame:
     return planning.demand_trend(_weekly(spark, folder))
 

@@ -8,8 +8,8 @@ forecast stage does not re-read features from disk).  After the risk stage
 one accuracy record is appended to the run history (created if absent; earlier
 repeats are never removed) and a status stamp is overwritten.  Every stage
 output is overwritten, so a refresh stopped part-way can simply be run again;
-a record already appended for the same ``run_at`` is not appended twice.  A
-dry run computes everything and writes nothing.  A failing stage appends
+a run stopped while its record was appended is finished under its own time, so
+its record is not appended twice.  A dry run computes everything and writes nothing.  A failing stage appends
 nothing and stamps the run as failed.
 """
 
@@ -70,6 +70,12 @@ def run_weekly_refresh(
     return record
 
 
+def next_run_at(spark: SparkSession, output_dir: str) -> datetime:
+    """The time of a run that was stopped while its record was appended, else now."""
+    last = read_status(spark, f"{output_dir.rstrip('/')}/last_refresh.json")
+    return datetime.fromisoformat(last["run_at"]) if last.get("status") == "appending" else datetime.now(timezone.utc)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder holding the raw extracts")
@@ -80,8 +86,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     from shelfcast.session import get_session
 
-    run_at = datetime.fromisoformat(args.run_at) if args.run_at else datetime.now(timezone.utc)
-    run_weekly_refresh(get_session("weekly_refresh"), args.input, args.output, run_at, args.history, args.dry_run)
+    spark = get_session("weekly_refresh")
+    run_at = datetime.fromisoformat(args.run_at) if args.run_at else next_run_at(spark, args.output)
+    run_weekly_refresh(spark, args.input, args.output, run_at, args.history, args.dry_run)
 
 
 if __name__ == "__main__":

@@ -9,6 +9,7 @@ missing declared column fails the read, and floating NaN becomes null.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,6 +148,11 @@ class Extracts:
     def by_name(self) -> dict[str, DataFrame]:
         return {"sales": self.sales, "sku_master": self.sku_master, "calendar": self.calendar, "inventory": self.inventory}
 
+    def before(self, day: date) -> Extracts:
+        """The extracts as they stood before ``day``: without later sales and snapshots."""
+        earlier = F.col("date") < F.lit(day)
+        return Extracts(self.sales.where(earlier), self.sku_master, self.calendar, self.inventory.where(earlier))
+
 
 def read_sales(spark: SparkSession, folder: str, *, with_export_time: bool = False) -> DataFrame:
     schema = schemas.SALES_EXPORT if with_export_time else schemas.SALES_DAILY

@@ -124,6 +124,19 @@ BACKTEST_EVIDENCE = T.StructType(
     ]
 )
 
+_REFRESH = [f for f in ACCURACY_TRACKING if f.name not in ("horizon_weeks", "forecast_start")]
+
+EVALUATION_RECORD = T.StructType(
+    [
+        *BACKTEST_EVIDENCE,
+        T.StructField("history", T.ArrayType(T.StructType(_REFRESH))),
+        T.StructField(
+            "last_refresh",
+            T.StructType([T.StructField("status", T.StringType()), *_REFRESH, T.StructField("tracking_rows", T.LongType())]),
+        ),
+    ]
+)
+
 FORECAST = T.StructType(
     [
         T.StructField("sku_id", T.StringType()),
