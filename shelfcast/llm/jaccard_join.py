@@ -4,10 +4,11 @@ Unrelated texts share no shingle, so whole texts used as pivots would leave almo
 all documents at distance one.  The first level therefore uses single shingles as
 pivots: a document's nearest ones are its rarest shingles, and two documents within
 the radius must share one of the first few, so each document is replicated to just
-those regions.  Overlapping regions are then joined by document pivots: what lies
-within the radius of a pivot belongs to its class, what the triangle inequality
-excludes is skipped, and the documents outside the largest class serve as pivots
-themselves until none is left.
+those regions.  Overlapping regions are joined.  One too large for a task is divided
+among a few of its documents: each set goes to its nearest pivot, and to those within
+the window that the triangle inequality leaves for a partner, until the regions fit.
+Inside a task, what lies within the radius of a pivot belongs to its class, and the
+documents outside the largest class serve as pivots themselves until none is left.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
@@ -28,8 +29,9 @@ RADIUS = 0.2
 # A document can only have a partner if four fifths of its shingles occur elsewhere.  Of its
 # PROBED smallest hashes at least FOUND then do, but for a chance below 1e-8.
 PROBED, KEPT, FOUND = 24, 48, 7
-REGION_ROWS = 1000
-PIVOTS = 32
+# A task joins regions of up to so many sets and shingles.
+REGION_ROWS, REGION_SHINGLES = 1000, 2_000_000
+PIVOTS = 16
 BROADCAST_ROWS = 2_000_000
 
 
@@ -63,7 +65,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             for doc_id, key, text in zip(f["doc_id"], f["text_key"], f["text"], strict=True):
                 s = shingle_hashes(text)
                 node = xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None
-                rows.append((None if pd.isna(doc_id) else int(doc_id), key, len(s), node, s[:KEPT]))
+                rows.append((None if pd.isna(doc_id) else int(doc_id), key, len(s), node, s[:KEPT].copy()))
             yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "text_key": [r[1] for r in rows],
                                 "n_shingles": [r[2] for r in rows], "node": pd.array([r[3] for r in rows], "Int64"),
                                 "smallest": [r[4] for r in rows]})
@@ -176,75 +178,110 @@ def join_small_regions(members: DataFrame) -> DataFrame:
     return members.groupBy("region").applyInPandas(join, "a long, b long")
 
 
-def distance_cell(first: Column, second: Column) -> Column:
-    """Number of the cell of a set with these distances to two pivots, each cut into bands a little wider than the radius."""
-    return (F.floor(first / (RADIUS + 1e-6)) * 10 + F.floor(second / (RADIUS + 1e-6))).cast("long")
+def in_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``members`` with the ``blocks`` of its region and one ``block``, each small enough for a task."""
+    return members.join(sizes.select("region", "blocks"), "region").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
 
-def cells_within_radius(cell: Column) -> Column:
-    """The cells that the triangle inequality leaves for partners of a set in ``cell``: its own and the adjacent ones."""
-    return F.transform(F.array(*[F.lit(10 * i + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]), lambda step: cell + step)
+def first_nodes(nodes: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """For every row a node that all rows of its label share."""
+    _, first, which = np.unique(label, return_index=True, return_inverse=True)
+    return nodes[first][which.ravel()]
 
 
-def meet_pivots(sets: DataFrame, pivots: DataFrame, only_linked: bool) -> DataFrame:
-    """(region, a, b, linked, distance) of ``pivots`` to the ``sets`` of their cell, both (region, cell, node, shingles).
+def place_in_cells(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(region, node, link, cells) for every set of the regions: the Voronoi cells of a few pivots per region.
 
-    Both sides are dealt out in blocks, and each block of pivots meets each block of sets.
+    A set belongs to the cell of its nearest pivot.  By the triangle inequality a partner's nearest
+    pivot is at most twice the radius farther from the set than its own, so it is copied to
+    those cells too.  ``link`` names the class that sets within the radius of the pivots form.
+    """
+
+    def place(f: pd.DataFrame) -> pd.DataFrame:
+        f = f.sort_values(["pivot", "node"], ascending=[False, True], kind="stable")
+        region, nodes, n = Region(list(f["shingles"])), f["node"].to_numpy(), int(f["pivot"].sum())
+        label, away = np.arange(len(f)), np.empty((n, len(f)))
+        for i in range(n):
+            linked, away[i] = region.compare(i)
+            label[np.isin(label, label[linked])] = label[i]
+        near = away <= away.min(axis=0) + 2 * RADIUS + 1e-9
+        near[:, :n] = False  # the copies that serve as pivots; the sets themselves are among the others
+        cells = [nodes[:n][near[:, i]] for i in range(len(f))]
+        return pd.DataFrame({"region": f["region"], "node": nodes, "link": first_nodes(nodes, label), "cells": cells})
+
+    order = Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(1)))
+    chosen = members.select("region", "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
+    pivots = members.join(F.broadcast(chosen.drop("place")) if sizes.count() <= BROADCAST_ROWS // PIVOTS else chosen.drop("place"), ["region", "node"])
+    everywhere = pivots.join(sizes.select("region", "blocks"), "region")
+    everywhere = everywhere.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = in_blocks(members, sizes).withColumn("pivot", F.lit(False)).unionByName(everywhere.withColumn("pivot", F.lit(True)))
+    return rows.groupBy("region", "block").applyInPandas(place, "region long, node long, link long, cells array<long>")
+
+
+def compare_in_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links (a, b) of regions that pivots do not divide: what lies outside the largest class meets the whole region.
+
+    Every block of the one meets every block of the other.  Each such task returns one link per
+    set, which is enough to hold the classes together.
     """
 
     def compare(f: pd.DataFrame) -> pd.DataFrame:
-        region, nodes, found = Region(list(f["shingles"])), f["node"].to_numpy(), []
-        for i in np.flatnonzero(f["pivot"].to_numpy()):
-            linked, distance = region.compare(i)
-            kept = linked if only_linked else np.ones(len(nodes), bool)
-            found.append(pd.DataFrame({"a": nodes[i], "b": nodes[kept], "linked": linked[kept], "distance": distance[kept]}))
-        out = pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "linked": [], "distance": []})
-        return out.assign(region=f["region"].iloc[0])[["region", "a", "b", "linked", "distance"]]
-
-    place = ["region", "cell"]
-    blocks = sets.groupBy(*place).agg(F.ceil(F.count("*") / REGION_ROWS).alias("blocks"))
-    groups = pivots.groupBy(*place).agg(F.ceil(F.count("*") / REGION_ROWS).alias("groups"))
-    counts = cut_lineage(blocks.join(groups, place))
-
-    def numbers(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    own = [*place, "node", "shingles"]
-    left = sets.join(counts, place).select(
-        *own, F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), numbers("groups").alias("group"), F.lit(False).alias("pivot")
-    )
-    right = pivots.join(counts, place).select(
-        *own, numbers("blocks").alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), F.col("groups")).alias("group"), F.lit(True).alias("pivot")
-    )
-    return left.unionByName(right).groupBy(*place, "block", "group").applyInPandas(
-        compare, "region long, a long, b long, linked boolean, distance double"
-    )
+        region, nodes, label, classes = Region(list(f["shingles"])), f["node"].to_numpy(), np.arange(len(f)), f["label"].to_numpy()
+        for i in np.flatnonzero(f["asks"].to_numpy()):
+            linked, _ = region.compare(i)
+            label[np.isin(label, label[linked & ((classes != classes[i]) | (nodes == nodes[i]))])] = label[i]
+        links = pd.DataFrame({"a": first_nodes(nodes, label), "b": nodes})
+        return links[links["a"] != links["b"]]
+
+    counts = members.groupBy("region", "label").count()
+    largest = counts.groupBy("region").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
+    rows = in_blocks(members, sizes).join(largest, "region")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns = ["region", "node", "label", "shingles", "block", "other"]
+    sets = rows.withColumn("other", every).select(*columns, F.lit(False).alias("asks"))
+    outside = rows.where("label <> largest").withColumnRenamed("block", "other").withColumn("block", every)
+    return sets.unionByName(outside.select(*columns, F.lit(True).alias("asks"))).groupBy("region", "block", "other").applyInPandas(compare, "a long, b long")
 
 
-def join_large_regions(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The same for regions too large for one task: pivots meet their region in blocks.
+def region_sizes(members: DataFrame) -> DataFrame:
+    """(region, rows, blocks): a region of one block fits a task."""
+    load = F.greatest(F.count("*") / REGION_ROWS, F.sum(F.size("shingles")) / REGION_SHINGLES)
+    return cut_lineage(members.groupBy("region").agg(F.count("*").alias("rows"), F.ceil(load).alias("blocks")))
 
-    First a few pivots per region meet all its sets.  Then every set that is not in the
-    region's largest class meets those that its distances to two of the first pivots do
-    not exclude.
+
+def join_regions(members: DataFrame) -> DataFrame:
+    """Links (a, b) that hold each class of each region together; ``members`` has region, node and shingles.
+
+    Regions too large for a task are divided into the cells of their pivots, which are regions
+    again, until they fit.  A cell whose sets are one class already needs no more work.  A region
+    that its pivots do not divide well is compared in blocks.
     """
-    share = F.pmod(F.xxhash64("node", F.lit(2)), F.ceil(F.col("rows") / PIVOTS)) == 0
-    everywhere = members.withColumn("cell", F.lit(0).cast("long"))
-    chosen = everywhere.join(sizes, "region").where(share).drop("rows")
-    found = cut_lineage(meet_pivots(everywhere, chosen, only_linked=False))
-    links = found.where("linked").select("a", "b")
-    ends = found.groupBy("region").agg(F.min("a").alias("first"), F.max("a").alias("second"))
-    away = found.join(ends, "region").where("a = first or a = second").groupBy(F.col("b").alias("node")).agg(
-        distance_cell(F.max(F.when(F.col("a") == F.col("first"), F.col("distance"))),
-                      F.max(F.when(F.col("a") == F.col("second"), F.col("distance")))).alias("cell")
-    )
-    placed = members.join(away, "node", "left").withColumn("cell", F.coalesce("cell", F.lit(0).cast("long")))
-    placed = cut_lineage(placed.join(connected_components(links), "node", "left"))
-    counts = placed.where("label is not null").groupBy("region", "label").count()
-    largest = counts.groupBy("region").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    outside = placed.join(largest, "region", "left").where("label is null or largest is null or label <> largest")
-    later = outside.select("region", F.explode(cells_within_radius(F.col("cell"))).alias("cell"), "node", "shingles")
-    return links.union(meet_pivots(placed, later, only_linked=True).select("a", "b"))
+    links = None
+    while True:
+        sizes = region_sizes(members)
+        found = join_small_regions(members.join(sizes.where("blocks <= 1").select("region"), "region", "left_semi"))
+        links = found if links is None else links.union(found)
+        large = cut_lineage(sizes.where("blocks > 1"))
+        if large.isEmpty():
+            return links
+        members = members.join(large.select("region"), "region", "left_semi").select("region", "node", "shingles")
+        placed = cut_lineage(place_in_cells(members, large))
+        near = placed.select(F.col("link").alias("a"), F.col("node").alias("b"))
+        links = links.union(near)
+        label = connected_components(near)
+        cells = placed.select("region", "node", F.explode("cells").alias("cell")).join(label, "node", "left")
+        cells = cut_lineage(cells.withColumn("label", F.coalesce("label", "node")))
+        open_cells = cells.groupBy("region", "cell").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
+        divided = open_cells.groupBy("region").agg(F.sum("n").alias("copies"), F.max("n").alias("most")).join(large, "region")
+        well = (F.col("most") <= 0.7 * F.col("rows")) & (F.col("copies") <= 3 * F.col("rows"))
+        divided = cut_lineage(divided.select("region", "rows", "blocks", well.alias("well")))
+        whole = divided.where("not well")
+        if not whole.isEmpty():
+            labelled = members.join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
+            links = links.union(compare_in_blocks(labelled.join(whole.select("region"), "region", "left_semi"), whole))
+        further = cells.join(open_cells.select("region", "cell"), ["region", "cell"]).join(divided.where("well").select("region"), "region", "left_semi")
+        further = members.join(further.select("region", "node", "cell"), ["region", "node"])
+        members = cut_lineage(further.select(F.xxhash64("region", "cell").alias("region"), "node", "shingles"))
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:
@@ -262,13 +299,7 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     classes = cut_lineage(classes.select("node", "row.doc_id", "row.text_key", "n_shingles", "smallest"))
     sets = cut_lineage(shingle_sets(docs, cut_lineage(possible_partners(classes))))
     members = cut_lineage(sets.join(overlapping_regions(sets), "node").select("region", "node", "shingles"))
-    sizes = cut_lineage(members.groupBy("region").agg(F.count("*").alias("rows")))
-    small = members.join(sizes.where(F.col("rows") <= REGION_ROWS), "region", "left_semi")
-    links = join_small_regions(small)
-    large = sizes.where(F.col("rows") > REGION_ROWS)
-    if not large.isEmpty():
-        links = links.union(join_large_regions(cut_lineage(members.join(large, "region", "left_semi")), large))
-    label = connected_components(links)
+    label = connected_components(join_regions(members))
     named = classes.join(label, "node", "left").select("node", "doc_id", "text_key", F.coalesce("label", "node").alias("label"))
     first = named.groupBy("label").agg(row).select("label", F.col("row.doc_id").alias("component_id"), F.col("row.text_key").alias("first_key"))
     named = cut_lineage(named.join(first, "label").select("node", "component_id", "first_key"))

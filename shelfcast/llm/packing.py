@@ -23,7 +23,7 @@ from shelfcast.operators.common import cut_lineage
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 MARKS = b".,;:!?#$%&*"
 
 

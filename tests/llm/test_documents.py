@@ -80,15 +80,29 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, region_ro
     assert sorted(map(tuple, got), key=key) == sorted(expected, key=key)
 
 
-def test_distances_to_pivots_exclude_far_sets(spark):
-    steps = [i / 20 for i in range(21)]
-    sets = spark.createDataFrame([(a, b) for a in steps for b in steps], "a double, b double")
-    sets = sets.withColumn("cell", jaccard_join.distance_cell(F.col("a"), F.col("b")))
-    rows = sets.withColumn("met", jaccard_join.cells_within_radius(F.col("cell"))).collect()
-    for x in rows:
-        for y in rows:
-            apart = max(abs(x.a - y.a), abs(x.b - y.b))
-            assert y.cell in x.met if apart <= 0.2 + 1e-9 else apart < 0.41 or y.cell not in x.met
+def test_classes_of_one_template_give_few_links(spark, monkeypatch):
+    # Two large classes: pages of one template whose shared text is too short to link them.
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 50)
+    rng = random.Random(12)
+    shared, own = prose(rng, 100), [prose(rng, 60), prose(rng, 60)]
+    rows = [(i, f"{shared} {own[i % 2]} {prose(rng, 6)}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id % 2, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()} == {(0, 0), (1, 1)}
+    sets = [(1, i, jaccard_join.shingle_hashes(t).tolist()) for i, t in rows]
+    links = jaccard_join.join_regions(spark.createDataFrame(sets, "region long, node long, shingles array<long>"))
+    assert links.where("a <> b").count() <= 12 * len(rows)
+
+
+def test_pivots_divide_a_chain(spark, monkeypatch):
+    # Each set shares most of its numbers with the next ones: a long chain that no single pivot covers.
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 40)
+    compared = []
+    monkeypatch.setattr(jaccard_join, "compare_in_blocks", lambda *args, f=jaccard_join.compare_in_blocks: compared.append(args[0].count()) or f(*args))
+    sets = [(1, i, list(range(i * 10, i * 10 + 1000))) for i in range(400) if i % 100 >= 30]
+    members = spark.createDataFrame(sets, "region long, node long, shingles array<long>")
+    labels = jaccard_join.connected_components(jaccard_join.join_regions(members)).collect()
+    assert {(r.node, r.label) for r in labels} == {(i, i // 100 * 100 + 30) for _, i, _ in sets}
+    assert max(compared, default=0) < 200
 
 
 def test_texts_without_id_link_documents(spark):
