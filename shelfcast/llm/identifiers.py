@@ -150,8 +150,12 @@ def span_list(spans: str) -> Column:
 
 
 def mask_identifiers(docs: DataFrame) -> DataFrame:
-    """``docs`` with every identifier in ``text`` replaced by its kind in angle brackets; other columns stay."""
-    found = find_identifiers(docs, docs.columns)
+    """``docs`` with every identifier in ``text`` replaced by its kind in angle brackets; other columns stay.
+
+    Null texts stay null.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = find_identifiers(docs.select(others.alias("doc"), "text"), ["doc", "text"])
     text = F.col("text")
 
     def step(done: Column, s: Column) -> Column:
@@ -165,4 +169,4 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("spans", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
     new = F.when(F.size("spans") > 0, masked).otherwise(text)
-    return found.select(*[new.alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return found.select(*[new.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.text import unused
 from shelfcast.operators.common import cut_lineage
 
 WIDTH = 5
@@ -325,12 +326,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     one.  Documents without an id or without words stay.
     """
     rows = cut_lineage(classify_documents(docs).where("doc_id is not null and n_shingles > 0"))
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    names = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    own_id, own_key = unused(docs, "_id"), unused(docs, "_key")
+    same = (F.col("doc_id") == F.col(own_id)) & (F.xxhash64("text") == F.col(own_key))
+    names = [F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key)]
     surplus = rows.where("component_id <> doc_id or first_key <> text_key").select(*names).distinct()
     surplus = F.broadcast(surplus) if surplus.count() <= BROADCAST_ROWS else surplus
     kept = docs.join(surplus, same, "left_anti")
-    repeated = rows.groupBy(*names).count().where("count > 1").drop("count")
+    repeated = rows.select(*names).groupBy(own_id, own_key).count().where("count > 1").drop("count")
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -7,7 +7,6 @@ therefore does not change the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql.types import StructType
 from shelfcast.llm.hashed import collect_profiles, fit_least_squares, trigram_profile
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -34,7 +32,7 @@ class LanguageModel:
 
     def decode(self, text: str | None) -> tuple[str, float, bool]:
         """(language, share of the decoding weight it gets, whether the runner-up is close)."""
-        if not self.languages or text is None or not LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False

@@ -62,13 +62,14 @@ def highest_quotients(parties: DataFrame, group: list[str], party: str, votes: s
     return won.groupBy(*parties.columns).agg((F.first("_base") + F.sum("_won")).alias("quota"))
 
 
-def extra_words(block: int) -> list[tuple[Column, Column]]:
+def extra_words() -> list[tuple[Column, Column]]:
     """(first, end) of a document's words within the blocks its shard takes beyond whole rounds.
 
     Those are ``_more`` blocks in a row from block ``_start``; what passes the last of
     the ``_blocks`` goes on at the first.  So a document has two such ranges, mostly
     empty (``end`` <= ``first``) or all of it.
     """
+    block = F.col("_block")
     begin, end = F.col("_start") * block, (F.col("_start") + F.col("_more")) * block
     runs = [(F.lit(0), end - F.col("_blocks") * block), (begin, end)]
     return [(F.greatest(a - F.col("_from"), F.lit(0)), F.least(b - F.col("_from"), F.col("_size"))) for a, b in runs]
@@ -79,13 +80,16 @@ def mix_sources(docs: DataFrame, seed: int = 0, block: int = 32, shard_docs: int
 
     ``size`` is the document's number of words (null text: 0) and ``taken`` how
     many of them the mix takes, repeats counted, never above twice the size.  The
-    result follows from the rows and the seed alone.  ``_from`` and the block columns
+    result follows from the rows and the seed alone.  Blocks have ``block`` words, or fewer if a source is small.  ``_from`` and the block columns
     say which words: see ``mixed_documents``.
     """
     text_key = F.xxhash64("text").alias("_text_key")
     sizes = cut_lineage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), text_key))
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     per_source = cut_lineage(per_source)
+    # A source of few words needs small blocks to come near its target.
+    smallest = per_source.where("source_size > 0").agg(F.min("source_size")).first()[0] or 0
+    block = max(1, min(block, smallest // 64))
     targets = source_targets(per_source.select("source", "source_size"))
     everything = Window.partitionBy(F.lit(0))  # one row per source
     seats = F.round(F.sum("target").over(everything) / block).cast("long")
@@ -100,7 +104,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, block: int = 32, shard_docs: int
     dealt = sizes.alias("d").join(F.broadcast(sources).alias("s") if sources.count() <= 10_000 else sources.alias("s"),
                                   F.col("d.source").eqNullSafe(F.col("s.source")))
     dealt = dealt.select("d.*", "source_size", "target", "_source_quota",
-                         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards")).alias("_shard"))
+                         F.pmod(F.xxhash64("doc_id", "_text_key", F.lit(seed)), F.col("_shards")).alias("_shard"))
     shard = ["source", "_shard"]
     shards = dealt.groupBy(*shard).agg(F.sum("size").alias("_length"), F.first("_source_quota").alias("_source_quota"))
     dealt_quotas = highest_quotients(shards, ["source"], "_shard", "_length", "_source_quota")
@@ -113,17 +117,17 @@ def mix_sources(docs: DataFrame, seed: int = 0, block: int = 32, shard_docs: int
         F.pmod(quota, blocks).alias("_more"),
         F.pmod(F.xxhash64("source", "_shard", F.lit(seed)), blocks).alias("_start"),
     )
-    stream = Window.partitionBy(*shard).orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    stream = Window.partitionBy(*shard).orderBy(F.xxhash64("doc_id", "_text_key", F.lit(seed + 1)), "doc_id", "_text_key")
     placed = dealt.withColumn("_to", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)))
     placed = placed.withColumn("_from", F.col("_to") - F.col("size"))
     joined = placed.alias("d").join(
         dealt_quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d._shard") == F.col("q._shard"))
     )
-    joined = joined.withColumn("_size", F.col("size"))
-    extra = sum(F.greatest(end - first, F.lit(0)) for first, end in extra_words(block))
+    joined = joined.withColumns({"_size": F.col("size"), "_block": F.lit(block)})
+    extra = sum(F.greatest(end - first, F.lit(0)) for first, end in extra_words())
     taken = (F.col("_rounds") * F.col("size") + extra).cast("long")
     return joined.select("d.doc_id", "d.source", "size", "source_size", "target", taken.alias("taken"),
-                         "_text_key", "_size", "_from", "_blocks", "_rounds", "_more", "_start")
+                         "_text_key", "_size", "_from", "_block", "_blocks", "_rounds", "_more", "_start")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, block: int = 32) -> DataFrame:
@@ -136,18 +140,18 @@ def mixed_documents(docs: DataFrame, seed: int = 0, block: int = 32) -> DataFram
     equal in id and text share one decision.
     """
     plan = mix_sources(docs, seed, block).where(F.col("taken") > 0)
-    plan = plan.select(F.col("doc_id").alias("_id"), "_text_key", "_size", "_from", "_blocks", "_rounds", "_more", "_start")
+    plan = plan.select(F.col("doc_id").alias("_id"), "_text_key", "_size", "_from", "_block", "_blocks", "_rounds", "_more", "_start")
     plan = plan.dropDuplicates(["_id", "_text_key"])
-    chosen = docs.withColumn("_key", F.xxhash64("text")).join(
-        plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key"))
-    )
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("_doc"), "text", F.xxhash64("text").alias("_key"))
+    chosen = rows.join(plan, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")))
     pieces = F.regexp_extract_all("text", F.lit(GAP[:-1] + "*" + WORD + GAP[:-1] + "*"), F.lit(0))
 
     def words_between(first: Column, end: Column) -> Column:
         some = F.array_join(F.slice(pieces, (first + 1).cast("int"), (end - first).cast("int")), "")
         return F.when(end - first == F.col("_size"), F.col("text")).when(end > first, some).otherwise("")
 
-    parts = [words_between(first, end) for first, end in extra_words(block)]
+    parts = [words_between(first, end) for first, end in extra_words()]
     whole = F.array_repeat(F.col("text"), F.col("_rounds").cast("int"))
     texts = chosen.withColumn("_part", F.explode(F.concat(whole, F.array(*parts)))).where(F.col("_part") != "")
-    return texts.select(*[F.col("_part").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return texts.select(*[F.col("_part").alias("text") if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])

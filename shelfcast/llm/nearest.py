@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 LEAF = 256
 # Distances carry rounding errors; bounds are loosened by more than those.
 SLACK = 1e-7
+# Cosines that agree to so many decimals are ties.
+DECIMALS = 12
+TIE = 10.0**-DECIMALS
 
 
 @dataclass
@@ -79,7 +82,7 @@ def search_tree(unit: np.ndarray, queries: np.ndarray, k: int, relax: float) ->
 
 
 def _search_shard(base: pd.DataFrame, queries: pd.DataFrame, k: int, relax: float) -> pd.DataFrame:
-    columns = ["query_id", "vec_id", "score"]
+    columns = ["query_id", "vec_id", "score", "rounded"]
     if base.empty or queries.empty:
         return pd.DataFrame(columns=columns)
     vectors, wanted = np.stack(base["vector"]).astype(float), np.stack(queries["vector"]).astype(float)
@@ -91,14 +94,21 @@ def _search_shard(base: pd.DataFrame, queries: pd.DataFrame, k: int, relax: floa
     copies = np.full((len(distinct), k + 1), -1)
     copies[ids["which"], ids["n"]] = ids["id"]
 
-    unit = distinct / np.linalg.norm(distinct, axis=1)[:, None]
-    rows, _ = search_tree(unit, wanted / np.linalg.norm(wanted, axis=1)[:, None], k + 1, relax)
+    unit, asked = distinct / np.linalg.norm(distinct, axis=1)[:, None], wanted / np.linalg.norm(wanted, axis=1)[:, None]
+    rows, cosines = search_tree(unit, asked, k + 2, relax)
     q, at = np.nonzero(rows >= 0)
     found = rows[q, at]
+    # Where the last place is shared, all vectors that share it compete by id.
+    last = np.sort(cosines, axis=1)[:, :2]
+    tied = np.flatnonzero(np.isfinite(last[:, 0]) & (last[:, 1] - last[:, 0] <= TIE))
+    shared = [np.flatnonzero(unit @ asked[i] >= last[i, 1] - 2 * TIE) for i in tied]
+    q = np.concatenate([q[~np.isin(q, tied)], np.repeat(tied, [len(x) for x in shared])])
+    found = np.concatenate([found[~np.isin(np.nonzero(rows >= 0)[0], tied)], *shared])
     score = (wanted[q] * distinct[found]).sum(axis=1) / np.sqrt((wanted[q] ** 2).sum(axis=1) * (distinct[found] ** 2).sum(axis=1))
     out = pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[q].repeat(k + 1), "vec_id": copies[found].ravel(), "score": score.repeat(k + 1)})
     out = out[(out["vec_id"] >= 0) & (out["vec_id"] != out["query_id"])].drop_duplicates(["query_id", "vec_id"])
-    return out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    out["rounded"] = out["score"].round(DECIMALS)
+    return out.sort_values(["query_id", "rounded", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)[columns]
 
 
 def nearest_neighbours(
@@ -134,8 +144,8 @@ def nearest_neighbours(
     found = (
         base.groupBy("shard", "block")
         .cogroup(queries.groupBy("shard", "block"))
-        .applyInPandas(lambda b, q: _search_shard(b, q, k, relax), "query_id long, vec_id long, score double")
+        .applyInPandas(lambda b, q: _search_shard(b, q, k, relax), "query_id long, vec_id long, score double, rounded double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.col("rounded").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

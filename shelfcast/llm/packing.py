@@ -41,6 +41,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
@@ -55,7 +56,12 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        """Token ids of a whole text; none for null."""
+        """Token ids of a whole text; none for null.  The tokenizer's special tokens count as such where a text spells them out."""
+        if text and any(token in text for token in self.special):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = True
+            return np.array(ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
 
 

@@ -49,26 +49,34 @@ class Pieces:
             found.append((start + 1, sum(self.weights[b] for b in in_bytes(text[start]))))
         return found
 
-    def forward(self, text: str) -> list[float]:
-        """Log probability of every beginning of ``text``, over all its splits."""
+    def forward(self, text: str, lattice: list | None = None) -> list[float]:
+        """Log probability of every beginning of ``text``, over all its splits; ``lattice`` takes the edges met."""
         total = [0.0] + [NO_PIECE] * len(text)
         for start in range(len(text)):
-            at = total[start]
-            for end, weight in self.edges(text, start):
+            at, edges = total[start], self.edges(text, start)
+            if lattice is not None:
+                lattice.append(edges)
+            for end, weight in edges:
                 total[end] = log_sum(total[end], at + weight)
         return total
 
     def expected(self, text: str) -> dict[str, float]:
-        """How often the splits of ``text`` hold each piece, weighted by their probability."""
-        ahead, counts = self.forward(text), {}
+        """How often the splits of ``text`` hold each piece, weighted by their probability.
+
+        A character that is no piece is counted as itself.
+        """
+        lattice: list[list[tuple[int, float]]] = []
+        ahead, counts = self.forward(text, lattice), {}
         after = [NO_PIECE] * len(text) + [0.0]
+        whole = ahead[-1]
         for start in range(len(text) - 1, -1, -1):
-            for end, weight in self.edges(text, start):
-                after[start] = log_sum(after[start], weight + after[end])
-                share = math.exp(ahead[start] + weight + after[end] - ahead[-1])
+            sum_after, before = NO_PIECE, ahead[start] - whole
+            for end, weight in lattice[start]:
+                way = weight + after[end]
+                sum_after = log_sum(sum_after, way)
                 piece = text[start:end]
-                for p in (piece,) if piece in self.weights else in_bytes(piece):
-                    counts[p] = counts.get(p, 0.0) + share
+                counts[piece] = counts.get(piece, 0.0) + math.exp(before + way)
+            after[start] = sum_after
         return counts
 
 
@@ -138,6 +146,10 @@ def learn_pieces(words: DataFrame, first: dict[str, float]) -> dict[str, float]:
             for word, known in zip(batch.column("word").to_pylist(), batch.column("known").to_pylist(), strict=True):
                 for piece, share in ({END_PIECE: 1.0} if word == END else pieces.expected(spelled(word))).items():
                     total[piece] = total.get(piece, 0.0) + share * known
+        for character in total.keys() - first.keys():
+            share = total.pop(character)
+            for piece in in_bytes(character):
+                total[piece] = total.get(piece, 0.0) + share
         yield pa.RecordBatch.from_pydict({"piece": pa.array(total, pa.string()), "expected": pa.array(total.values(), pa.float64())})
 
     counts = words.where("known > 0").select("word", "known").mapInArrow(expect, "piece string, expected double")
@@ -174,7 +186,7 @@ def score_texts(docs: DataFrame, trained: Column, vocabulary: str) -> DataFrame:
     every = math.log10(size.tokens + size.distinct + 1)
     words = score_words(words, weights)
     head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word", "known", "score").collect()
-    shared = docs.sparkSession.sparkContext.broadcast({bytes(r.word): (r.known, r.score) for r in head})
+    shared = docs.sparkSession.sparkContext.broadcast({bytes(r.word): (r.known > 0, math.log10(r.known + 1) - every, r.score) for r in head})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
@@ -184,10 +196,10 @@ def score_texts(docs: DataFrame, trained: Column, vocabulary: str) -> DataFrame:
                 tokens, known, base, score, rare = split_tokens(text.as_py()), 0, 0.0, 0.0, []
                 for word, k in Counter(tokens).items():
                     if word in frequent:
-                        c, s = frequent[word]
-                        known += k * (c > 0)
-                        base += k * (math.log10(c + 1) - every)
-                        score += k * s
+                        is_known, by_count, by_pieces = frequent[word]
+                        known += k * is_known
+                        base += k * by_count
+                        score += k * by_pieces
                     else:
                         rare.append({"word": word, "k": k})
                 rows.append((len(tokens), known, base, score, rare))

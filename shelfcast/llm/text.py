@@ -32,3 +32,11 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int, seed: int = 0) -> Dat
         return df
     bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000))
     return df.where(bucket < int(1_000_000 * max_rows / n))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

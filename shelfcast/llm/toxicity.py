@@ -85,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, m
     """Learn from about ``max_labels`` labelled documents (labels: doc_id, toxic 0 or 1).
 
     Features are the words and stems at least ten times as frequent in toxic
-    documents.  The labels only say toxic or not, so toxic documents are graded 1
+    documents, the ``max_features`` most frequent of them.  The labels only say toxic or not, so toxic documents are graded 1
     to ``grades`` - 1 by how many of those features they hold, in equal parts.
     """
     known = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null").dropDuplicates(["doc_id"])
@@ -156,8 +156,7 @@ def grade_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents graded toxic by a model learned from ``labels``."""
-    mark = "_is_toxic"
+    """``docs`` without the documents graded toxic by a model learned from ``labels``; null and empty texts stay."""
     model = fit_toxicity(docs, labels)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -165,4 +164,4 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def is_toxic(texts: pd.Series) -> pd.Series:
         return pd.Series([bool(shared.value.exceed(t)[0] >= 0.5) for t in texts])
 
-    return docs.withColumn(mark, is_toxic("text")).where(~F.col(mark)).drop(mark)
+    return docs.where(~is_toxic("text"))

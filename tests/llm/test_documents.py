@@ -153,13 +153,13 @@ def test_packing_round_trip(spark, corpus):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = [r for r in corpus if r[0] != 904] + [(908, "It's THE <|endoftext|> é. ΑΣ Σ. don't, a.. xİ. \ufb1d. a1. 's. Naïve!?", "en", "s", None, None)]
+    rows = [r for r in corpus if r[0] != 904] + [(908, "It's THE <|ENDOFTEXT|> é. ΑΣ Σ. don't, a.. xİ. \ufb1d. a1. 's. Naïve!?", "en", "s", None, None)]
+    rows.append((909, "Ends here.<|endoftext|>And  GOES on <|startoftext|>", "en", "s", None, None))
     pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), path, size=256).collect()
     by_doc: dict = {}
     for p in sorted(pieces, key=lambda p: p.piece):
         assert p.start == len(by_doc.get(p.doc_id, b"")) // 4 and p.ids_crc32 == zlib.crc32(p.ids) and len(p.ids) == 4 * p.length
         by_doc[p.doc_id] = by_doc.get(p.doc_id, b"") + bytes(p.ids)
-    tokenizer.encode_special_tokens = True
     for r in rows:
         ids = [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0]
         assert np.frombuffer(by_doc[r[0]], "<u4").tolist() == ids
@@ -185,6 +185,27 @@ def test_mix_reaches_its_targets(spark, corpus):
     assert mixed.columns == docs.columns and mixed.where("text is null or text = ''").isEmpty()
 
 
+def test_mix_of_small_sources_and_repeated_ids(spark):
+    rng = random.Random(13)
+    rows = [(1, prose(rng, rng.randint(1, 9)), f"s{i % 4}") for i in range(50)] + [(2, prose(rng, 12), "tiny"), (None, prose(rng, 20), None)]
+    schema = "doc_id long, text string, source string"
+    got, again = (sorted(map(str, mixing.mix_sources(spark.createDataFrame(r, schema)).drop("_start").collect())) for r in (rows, rows[::-1]))
+    assert got == again
+    taken = mixing.mix_sources(spark.createDataFrame(rows, schema)).groupBy("source").agg(F.sum("taken").alias("n"), F.first("target").alias("t")).collect()
+    assert all(abs(r.n - r.t) <= 3 for r in taken)
+
+
+def test_stages_keep_columns_of_any_name(spark, corpus):
+    names = ["_id", "_key", "_row", "_size", "base", "spans", "_doc", "doc", "_base", "_block", "toxic", "node", "label"]
+    docs = spark.createDataFrame([(*r[:2], r[3]) for r in corpus], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in names])
+    labels = spark.createDataFrame([(0, 1), (10, 0)], "doc_id long, toxic int")
+    for stage in (lambda d: toxicity.drop_toxic(d, labels), jaccard_join.drop_near_duplicates, identifiers.mask_identifiers, mixing.mixed_documents):
+        out = stage(docs)
+        assert out.columns == docs.columns and not out.isEmpty()
+        assert out.where(" or ".join(f"`{c}` <> concat('{c}', doc_id)" for c in names)).isEmpty()
+
+
 def test_mixed_texts_have_no_gaps(spark):
     rng = random.Random(7)
     texts = {i: f" {prose(rng, 150)}\n{prose(rng, 150)} " for i in range(90)}
@@ -233,6 +254,7 @@ def test_language_of_held_out_texts(spark):
     assert tested.where("lang = lang_pred").count() >= 0.95 * tested.count()
     odd = language.identify_languages(spark.createDataFrame(ODD, SCHEMA), model).collect()
     assert {r.lang_pred for r in odd if not r.text or not r.text.strip()} == {"und"} and len(odd) == len(ODD)
+    assert model.decode("½ ² Ⅷ 12_")[0] == "und" and model.decode("½ é")[0] != "und"
     assert language.fit_languages(docs.limit(0)).decode("abc") == ("und", 0.0, True)
 
 

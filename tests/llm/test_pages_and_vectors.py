@@ -58,3 +58,15 @@ def test_neighbours_equal_brute_force(spark):
         assert [r.vec_id for r in found if r.query_id == q] == best.tolist()
     assert {r.query_id for r in found} == set(range(0, 1500, 50))
     assert nearest.nearest_neighbours(vectors.limit(0), "vec_id % 50 = 0").count() == 0
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    # Sixty vectors at the same angle to the query, and scaled copies of one vector.
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, float(np.cos(i)), float(np.sin(i))]) for i in range(1, 61)]
+    rows += [(50 + 50 * 100, [0.0, 0.0, -1.0])] + [(100 + i, [0.0, 0.1 * (70 - i), -0.3 * (70 - i)]) for i in range(50)]
+    rows += [(1, rows[1][1])]
+    found = nearest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id in (0, 5050)")
+    by_query = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        by_query.setdefault(r.query_id, []).append(r.vec_id)
+    assert by_query == {0: [1, 2, 3, 4, 5], 5050: [100, 101, 102, 103, 104]}

@@ -115,7 +115,7 @@ def test_all_splits_count():
         held = sum(len(p) * n for p, n in pieces.expected(text).items())
         assert held == pytest.approx(len(text))
     assert math.exp(pieces.forward("aé")[-1]) == pytest.approx(0.2 * 0.1 * 0.04)
-    assert pieces.expected("aé") == pytest.approx({"a": 1, "<0xC3>": 1, "<0xA9>": 1})
+    assert pieces.expected("aé") == pytest.approx({"a": 1, "é": 1})
     assert math.isfinite(pieces.forward("ab" * 20_000)[-1])
 
 
