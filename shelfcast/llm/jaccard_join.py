@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.text import unused
+from shelfcast.llm.text import give_back, unused
 from shelfcast.operators.common import cut_lineage
 
 WIDTH = 5
@@ -72,7 +72,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                                 "smallest": [r[4] for r in rows]})
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInPandas(describe, "doc_id long, text_key long, n_shingles long, node long, smallest array<long>")
+    return keyed.mapInPandas(give_back(describe), "doc_id long, text_key long, n_shingles long, node long, smallest array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
     rows = docs.select("doc_id", "text").join(side, same).select("node", "text")
-    return rows.mapInPandas(sets, "node long, n long, shingles array<long>").dropDuplicates(["node"])
+    return rows.mapInPandas(give_back(sets), "node long, n long, shingles array<long>").dropDuplicates(["node"])
 
 
 def possible_partners(classes: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
+from shelfcast.llm.text import give_back
 from shelfcast.operators.common import cut_lineage
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 MARKS = b".,;:!?#$%&*"
 
 
@@ -72,7 +73,7 @@ def stays_letters(word: bytes) -> bool:
 
 @cache
 def shared_encoder(path: str) -> WordIds:
-    """One encoder for all tasks that a worker process runs, so that they share the known words."""
+    """One encoder for all tasks that a worker process runs; each task forgets its words when it ends."""
     return WordIds(path)
 
 
@@ -155,15 +156,16 @@ def pack_documents(
                     for row in cut_pieces(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + end, size)
                 ]
                 yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+        encoder.clear()
 
-    pieces = docs.select("doc_id", "text").mapInPandas(tokenize, PIECE_SCHEMA)
+    pieces = docs.select("doc_id", "text").mapInPandas(give_back(tokenize), PIECE_SCHEMA)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     if not with_ids:
         pieces = pieces.drop("ids")
     fields = [(f.name, f.dataType.simpleString()) for f in pieces.schema] + [("sequence_id", "bigint"), ("offset", "bigint")]
     schema = ", ".join(f"{name} {kind}" for name, kind in fields)
 
-    first = cut_lineage(pieces.mapInPandas(_packer(size, open_limit, window), schema + ", task int, open boolean"))
+    first = cut_lineage(pieces.mapInPandas(give_back(_packer(size, open_limit, window)), schema + ", task int, open boolean"))
     closed = first.where(~F.col("open")).drop("task", "open")
     # Left-over pieces of 64 neighbouring tasks at a time share sequences anew.
     rest = first.where("open").withColumn("task", F.floor(F.col("task") / 64).cast("int")).drop("open")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.text import bounded_sample, split_words
+from shelfcast.llm.text import bounded_sample, give_back, split_words
 from shelfcast.operators.common import cut_lineage
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -99,12 +100,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, m
             for text, label in zip(f["text"], f["toxic"], strict=True):
                 n[int(label)] += 1
                 (toxic if label else clean).update(text_features(text))
-        rows = [(k, toxic[k], clean[k]) for k in toxic.keys() | clean.keys()]
-        yield pd.DataFrame([*rows, ("", n[1], n[0])], columns=["feature", "toxic", "clean"])
+        names = ["feature", "toxic", "clean"]
+        yield pd.DataFrame([("", n[1], n[0])], columns=names)
+        features = iter(toxic.keys() | clean.keys())
+        while part := list(islice(features, 20_000)):
+            yield pd.DataFrame([(k, toxic[k], clean[k]) for k in part], columns=names)
 
     # Every task reports all its features: one that it saw only in clean texts may be in toxic ones of others.
     sample = sample.repartition(4)
-    counts = sample.mapInPandas(count_features, "feature string, toxic long, clean long").groupBy("feature").sum("toxic", "clean")
+    counts = sample.mapInPandas(give_back(count_features), "feature string, toxic long, clean long").groupBy("feature").sum("toxic", "clean")
     counts = counts.toDF("feature", "toxic", "clean")
     total = counts.where("feature = ''").first()
     if total is None or not total.toxic or not total.clean:
@@ -121,7 +125,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, m
             found = [sorted(features[x] for x in text_features(t) if x in features) for t in f["text"]]
             yield pd.DataFrame({"toxic": f["toxic"], "hits": found})
 
-    table = sample.mapInPandas(hits, "toxic int, hits array<int>").groupBy("toxic", "hits").count().collect()
+    table = sample.mapInPandas(give_back(hits), "toxic int, hits array<int>").groupBy("toxic", "hits").count().collect()
     table.sort(key=lambda r: (r.toxic, r.hits))
     table = [r for r in table for _ in range(r["count"])]
     x = np.zeros((len(table), len(features)), np.float32)
@@ -160,8 +164,12 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit_toxicity(docs, labels)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([bool(shared.value.exceed(t)[0] >= 0.5) for t in texts], dtype=bool)
+
     @F.pandas_udf("boolean")
-    def is_toxic(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(shared.value.exceed(t)[0] >= 0.5) for t in texts])
+    def is_toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return give_back(judge)(batches)
 
     return docs.where(~is_toxic("text"))
