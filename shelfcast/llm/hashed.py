@@ -42,11 +42,23 @@ def collect_profiles(sample: DataFrame, target: str, fold_case: bool) -> tuple[n
 
 
 def fit_least_squares(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted ridge regression of each column of ``y``: (coefficients, intercepts)."""
+    """Weighted ridge regression of each column of ``y``: (coefficients, intercepts).
+
+    The system solved is never larger than the number of features.
+    """
     share = (weight / weight.sum()).astype(np.float64)
     mean_x, mean_y = share @ x, share @ y
     root = np.sqrt(share * len(x))[:, None]
-    xs, ys = (x - mean_x) * root, (y - mean_y) * root
-    dual = np.linalg.solve(xs @ xs.T + ridge * np.eye(len(x)), ys)
-    coefficients = xs.T @ dual
+    ys = (y - mean_y) * root
+    if len(x) <= x.shape[1]:
+        xs = (x - mean_x) * root
+        coefficients = xs.T @ np.linalg.solve(xs @ xs.T + ridge * np.eye(len(x)), ys)
+    else:
+        # More rows than features: the system over features is the smaller one, summed block by block.
+        system, right = ridge * np.eye(x.shape[1]), np.zeros((x.shape[1], ys.shape[1]))
+        for at in range(0, len(x), 1024):
+            block = (x[at : at + 1024] - mean_x) * root[at : at + 1024]
+            system += block.T @ block
+            right += block.T @ ys[at : at + 1024]
+        coefficients = np.linalg.solve(system, right)
     return coefficients.astype(np.float32), (mean_y - mean_x @ coefficients).astype(np.float32)

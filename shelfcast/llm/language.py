@@ -55,10 +55,11 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
     return max(tries, key=lambda c: length - (c @ c.T - 2 * length * np.eye(n)).max())
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 800, seed: int = 0) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 800, max_texts: int = 16_000, seed: int = 0) -> LanguageModel:
     """Learn from rows with text and a non-null ``lang``, about ``per_language`` of each language.
 
-    The sample is bounded by that parameter and chosen by a hash of the text; of equal
+    The sample holds about ``max_texts`` texts at most, shared evenly if there are so many
+    languages that they would need more, and is chosen by a hash of the text; of equal
     texts one is learned from, so a text copied many times can't swell it.
     """
     rows = labelled.select("text", "lang").where("lang is not null and text is not null")
@@ -67,6 +68,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 800, seed: int = 0) -
     languages = tuple(sorted(counts))
     if not languages:
         return LanguageModel((), np.ones((0, 1)), np.zeros((0, 1)), np.zeros(1))
+    per_language = min(per_language, max(1, max_texts // len(languages)))
     chosen = F.lit(False)
     bucket = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000))
     for lang, n in counts.items():

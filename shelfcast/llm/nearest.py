@@ -8,6 +8,7 @@ earlier.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,62 +54,89 @@ def build_tree(unit: np.ndarray, leaf_rows: int = LEAF) -> tuple[list[Leaf], np.
     return leaves, np.array(vantage, np.int64)
 
 
-def search_tree(unit: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, cosines) of the ``k`` nearest rows for each unit query; missing ones have row -1."""
-    leaves, vantage = build_tree(unit)
-    to_vantage = np.sqrt(np.maximum(2 - 2 * (queries @ unit[vantage].T), 0))
-    bound = np.zeros((len(queries), len(leaves)))
-    for j, leaf in enumerate(leaves):
-        for v, low, high in leaf.bounds:
-            d = to_vantage[:, v]
-            bound[:, j] = np.maximum(bound[:, j], np.maximum(low - d, d - high))
-    rows, best = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
-
-    def visit(j: int, who: np.ndarray) -> None:
-        cosines = np.hstack([best[who], queries[who] @ unit[leaves[j].rows].T])
-        numbers = np.hstack([rows[who], np.broadcast_to(leaves[j].rows, (len(who), len(leaves[j].rows)))])
-        top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        best[who], rows[who] = np.take_along_axis(cosines, top, 1), np.take_along_axis(numbers, top, 1)
-
-    first = bound.argmin(axis=1)
-    for j in range(len(leaves)):
-        if len(who := np.flatnonzero(first == j)):
-            visit(j, who)
-    for j in range(len(leaves)):
-        reach = np.sqrt(np.maximum(2 - 2 * best.min(axis=1), 0)) + SLACK
-        if len(who := np.flatnonzero((first != j) & (bound[:, j] * relax <= reach))):
-            visit(j, who)
-    return rows, best
-
-
-def _search_shard(base: pd.DataFrame, queries: pd.DataFrame, k: int, relax: float) -> pd.DataFrame:
-    columns = ["query_id", "vec_id", "score", "rounded"]
-    if base.empty or queries.empty:
-        return pd.DataFrame(columns=columns)
-    vectors, wanted = np.stack(base["vector"]).astype(float), np.stack(queries["vector"]).astype(float)
-    # Of equal vectors only the k + 1 smallest ids can be among k neighbours: one of them may be the query.
-    distinct, which = np.unique(vectors, axis=0, return_inverse=True)
-    ids = pd.DataFrame({"which": which.ravel(), "id": base["vec_id"].to_numpy()}).drop_duplicates().sort_values(["which", "id"])
-    ids["n"] = ids.groupby("which").cumcount()
-    ids = ids[ids["n"] <= k]
-    copies = np.full((len(distinct), k + 1), -1)
-    copies[ids["which"], ids["n"]] = ids["id"]
-
-    unit, asked = distinct / np.linalg.norm(distinct, axis=1)[:, None], wanted / np.linalg.norm(wanted, axis=1)[:, None]
-    rows, cosines = search_tree(unit, asked, k + 2, relax)
-    q, at = np.nonzero(rows >= 0)
-    found = rows[q, at]
-    # Where the last place is shared, all vectors that share it compete by id.
-    last = np.sort(cosines, axis=1)[:, :2]
-    tied = np.flatnonzero(np.isfinite(last[:, 0]) & (last[:, 1] - last[:, 0] <= TIE))
-    shared = [np.flatnonzero(unit @ asked[i] >= last[i, 1] - 2 * TIE) for i in tied]
-    q = np.concatenate([q[~np.isin(q, tied)], np.repeat(tied, [len(x) for x in shared])])
-    found = np.concatenate([found[~np.isin(np.nonzero(rows >= 0)[0], tied)], *shared])
-    score = (wanted[q] * distinct[found]).sum(axis=1) / np.sqrt((wanted[q] ** 2).sum(axis=1) * (distinct[found] ** 2).sum(axis=1))
-    out = pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[q].repeat(k + 1), "vec_id": copies[found].ravel(), "score": score.repeat(k + 1)})
-    out = out[(out["vec_id"] >= 0) & (out["vec_id"] != out["query_id"])].drop_duplicates(["query_id", "vec_id"])
-    out["rounded"] = out["score"].round(DECIMALS)
-    return out.sort_values(["query_id", "rounded", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)[columns]
+class Shard:
+    """The distinct vectors of a shard, the ids that share each, and the tree over them, built once for all queries."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.k = k
+        self.vectors, which = np.unique(vectors, axis=0, return_inverse=True)
+        # Of equal vectors only the k + 1 smallest ids can be among k neighbours: one of them may be the query.
+        same = pd.DataFrame({"which": which.ravel(), "id": ids}).drop_duplicates().sort_values(["which", "id"])
+        same["n"] = same.groupby("which").cumcount()
+        same = same[same["n"] <= k]
+        self.copies = np.full((len(self.vectors), k + 1), -1)
+        self.copies[same["which"], same["n"]] = same["id"]
+        self.unit = self.vectors / np.linalg.norm(self.vectors, axis=1)[:, None]
+        self.leaves, self.vantage = build_tree(self.unit)
+
+    def nearest_rows(self, asked: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
+        """(rows, cosines) of the ``k`` nearest distinct vectors for each unit query; missing ones have row -1."""
+        to_vantage = np.sqrt(np.maximum(2 - 2 * (asked @ self.unit[self.vantage].T), 0))
+        bound = np.zeros((len(asked), len(self.leaves)))
+        for j, leaf in enumerate(self.leaves):
+            for v, low, high in leaf.bounds:
+                d = to_vantage[:, v]
+                bound[:, j] = np.maximum(bound[:, j], np.maximum(low - d, d - high))
+        rows, best = np.full((len(asked), k), -1), np.full((len(asked), k), -np.inf)
+
+        def visit(j: int, who: np.ndarray) -> None:
+            members = self.leaves[j].rows
+            cosines = np.hstack([best[who], asked[who] @ self.unit[members].T])
+            numbers = np.hstack([rows[who], np.broadcast_to(members, (len(who), len(members)))])
+            top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+            best[who], rows[who] = np.take_along_axis(cosines, top, 1), np.take_along_axis(numbers, top, 1)
+
+        first = bound.argmin(axis=1)
+        for j in range(len(self.leaves)):
+            if len(who := np.flatnonzero(first == j)):
+                visit(j, who)
+        for j in range(len(self.leaves)):
+            reach = np.sqrt(np.maximum(2 - 2 * best.min(axis=1), 0)) + SLACK
+            if len(who := np.flatnonzero((first != j) & (bound[:, j] * relax <= reach))):
+                visit(j, who)
+        return rows, best
+
+    def search(self, query_ids: np.ndarray, wanted: np.ndarray, relax: float) -> pd.DataFrame:
+        """The ``k`` nearest ids of each query here: query_id, vec_id, score, rounded."""
+        asked = wanted / np.linalg.norm(wanted, axis=1)[:, None]
+        rows, cosines = self.nearest_rows(asked, self.k + 2, relax)
+        q, at = np.nonzero(rows >= 0)
+        found = rows[q, at]
+        # Where the last place is shared, all vectors that share it compete by id.
+        last = np.sort(cosines, axis=1)[:, :2]
+        tied = np.flatnonzero(np.isfinite(last[:, 0]) & (last[:, 1] - last[:, 0] <= TIE))
+        shared = [np.flatnonzero(self.unit @ asked[i] >= last[i, 1] - 2 * TIE) for i in tied]
+        alone = ~np.isin(q, tied)
+        q = np.concatenate([q[alone], np.repeat(tied, [len(x) for x in shared])])
+        found = np.concatenate([found[alone], *shared])
+        mine, theirs = wanted[q], self.vectors[found]
+        score = (mine * theirs).sum(axis=1) / np.sqrt((mine**2).sum(axis=1) * (theirs**2).sum(axis=1))
+        each = self.k + 1
+        out = pd.DataFrame({"query_id": query_ids[q].repeat(each), "vec_id": self.copies[found].ravel(), "score": score.repeat(each)})
+        out = out[(out["vec_id"] >= 0) & (out["vec_id"] != out["query_id"])].drop_duplicates(["query_id", "vec_id"])
+        out["rounded"] = out["score"].round(DECIMALS)
+        return out.sort_values(["query_id", "rounded", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(self.k)
+
+
+def search_shards(frames: Iterator[pd.DataFrame], k: int, relax: float, query_rows: int) -> Iterator[pd.DataFrame]:
+    """Neighbours within each shard; a shard's vectors (``asks`` false) come before the queries that meet it.
+
+    Only one shard is held at a time, and queries pass by in blocks of ``query_rows``.
+    """
+    number, members, tree = None, [], None
+    for frame in frames:
+        for (shard, asks), part in frame.groupby(["shard", "asks"], sort=True):
+            if shard != number:
+                number, members, tree = shard, [], None
+            ids, vectors = part["vec_id"].to_numpy(), np.stack(part["vector"]).astype(float)
+            if not asks:
+                members.append((ids, vectors))
+                continue
+            if tree is None and members:
+                tree = Shard(*map(np.concatenate, zip(*members, strict=True)), k)
+                members = []
+            for at in range(0, len(ids) if tree else 0, query_rows):
+                yield tree.search(ids[at : at + query_rows], vectors[at : at + query_rows], relax)
 
 
 def nearest_neighbours(
@@ -120,32 +148,25 @@ def nearest_neighbours(
     Score is the cosine in double precision, ties go to the smaller vec_id.  Null
     ids, null or zero vectors and vectors with null or non-finite components take
     no part; neither do vectors shorter or longer than most.  A vec_id that repeats
-    counts once.  Blocks of queries meet every shard, each pair in a task of bounded size.
+    counts once.  Every query meets every shard of about ``shard_rows`` vectors, whose
+    tree is built once; a task holds one shard and ``query_rows`` queries at a time.
     """
     value = F.col("embedding")
     usable = value.isNotNull() & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = usable & F.exists(value, lambda x: x != 0) & F.col("vec_id").isNotNull()
     table = vectors.where(usable).select("vec_id", value.cast("array<double>").alias("vector"), F.expr(is_query).alias("asks"))
-    widths = table.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
+    widths = table.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"))
     usual = widths.orderBy(F.col("n").desc(), "width").first()
-    width, n, asking = (usual.width, usual.n, usual.asking) if usual else (0, 0, 0)
+    width, n = (usual.width, usual.n) if usual else (0, 0)
     table = table.where(F.size("vector") == width)
-    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-asking // query_rows))
-
-    def spread(count: int, seed: int):
-        return F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(count)).cast("int")
-
-    def each(count: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    base = table.select("vec_id", "vector", spread(shards, 1).alias("shard")).withColumn("block", each(blocks))
-    queries = table.where("asks").dropDuplicates(["vec_id"]).select("vec_id", "vector", spread(blocks, 2).alias("block"))
-    queries = queries.withColumn("shard", each(shards))
-    found = (
-        base.groupBy("shard", "block")
-        .cogroup(queries.groupBy("shard", "block"))
-        .applyInPandas(lambda b, q: _search_shard(b, q, k, relax), "query_id long, vec_id long, score double, rounded double")
-    )
+    shards = max(1, -(-n // shard_rows))
+
+    own = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(shards)).cast("int")
+    base = table.select(own.alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    queries = table.where("asks").dropDuplicates(["vec_id"]).select(every.alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector")
+    met = base.unionByName(queries).repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = met.mapInPandas(lambda f: search_shards(f, k, relax, query_rows), "query_id long, vec_id long, score double, rounded double")
     order = Window.partitionBy("query_id").orderBy(F.col("rounded").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

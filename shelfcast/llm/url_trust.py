@@ -50,8 +50,9 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame, tolerance: float, damping: float) -> DataFrame:
     """(host, score): personalised PageRank of ``seeds`` (host, seed) along ``links`` (a, b, links).
 
-    Scores only grow from turn to turn.  The last turn is the one in which none grew
-    by more than ``tolerance`` of itself, so every host that links reach has a score.
+    Scores only grow from turn to turn, each turn by at most ``damping`` of what the turn
+    before added.  The last turn is the one that adds no more than ``tolerance`` to the sum
+    of all scores, so the number of turns is bounded however long a chain of links is.
     """
     out = links.groupBy("a").agg(F.sum("links").alias("all"))
     weighted = cut_lineage(links.join(out, "a").select("a", "b", (F.col("links") / F.col("all")).alias("weight")))
@@ -67,12 +68,12 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float, damping: float)
         both = new.unionByName(old).groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
         both = cut_lineage(both.where("score > 0"))
         scores = both.select("host", "score")
-        grown = both.agg(F.max(1 - F.col("before") / F.col("score"))).first()[0]
+        grown = both.agg(1 - F.sum("before") / F.sum("score")).first()[0]
         if grown is None or grown <= tolerance:
             return scores
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], tolerance: float = 1e-4, damping: float = 0.85, ratio: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], tolerance: float = 1e-6, damping: float = 0.85, ratio: float = 1.0) -> DataFrame:
     """page_id, host, path, rule, verdict, trust, distrust for every row of ``pages`` (page_id, url, html).
 
     ``rules`` maps host and path prefixes to ``allow`` or ``block``; the longest
