@@ -6,20 +6,21 @@ applied in time order.
 
 Layout under the store folder:
 
-* ``counted/`` every counted sales row (raw identity columns, repaired values,
-  export time), partitioned by sale week and export;
+* ``counted/`` the raw identity columns of every counted sales row, partitioned
+  by sale week and export;
+* ``sums/`` what each export adds to a SKU and week, partitioned likewise;
 * ``weekly/`` the target table, partitioned by sale week;
 * ``_progress/`` one marker per committed export.
 
 Applying an export (1) repairs its rows and keeps, per raw six-column
 identity, the earliest copy, (2) drops rows already counted by an earlier
 export, reading only the week partitions this export touches, (3) writes the
-new rows into ``counted/`` with a partition overwrite, and (4) recomputes the
-touched weeks of ``weekly/`` from ``counted/``.  Every write is a partition
-overwrite derived from committed data, so re-applying an export changes
-nothing, and a restart resumes after the last marker.  Work per export is
-proportional to the export and the weeks it touches, not to the table: only
-the touched week folders are listed and read.
+new rows into ``counted/`` and their sums per SKU and week into ``sums/``, and
+(4) adds up the touched weeks of ``weekly/`` from ``sums/``, so a few late rows
+never make the sales lines of their week be summed again.  Every write is a
+partition overwrite derived from earlier exports, so re-applying an export
+changes nothing, and a restart resumes after the last marker.  Only the touched
+week folders are listed and read.  Rows without a date share a week of their own.
 """
 from __future__ import annotations
 
@@ -36,6 +37,8 @@ from shelfcast.sources.extracts import _is_missing_path, nan_free
 
 RESULT_SCHEMA = "sku_id string, week_start date, units_sold bigint, revenue double, lines bigint, last_export timestamp"
 _RAW = [f"raw_{c}" for c in SALES_COLUMNS]
+# How Spark names the partition folder of a null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def export_week(col: str = "exported_at"):
@@ -77,47 +80,48 @@ def apply_export(rows: DataFrame, export: date, store: str) -> None:
 
 
 def _merge_staged(spark: SparkSession, staged: DataFrame, export: date, base: str) -> None:
-    """Count the staged export rows not counted before and recompute the weeks they touch."""
-    weeks = sorted(r[0] for r in staged.select("week_start").distinct().collect())
+    """Count the staged export rows not counted before and add up the weeks they touch."""
+    weeks = [r[0] for r in staged.select("week_start").distinct().collect()]
     if not weeks:
         return
     fresh = staged
-    counted = _read_weeks(spark, f"{base}/counted", weeks, staged.schema)
+    identity = staged.select(*_RAW, "week_start", "export_week")
+    counted = _read_weeks(spark, f"{base}/counted", weeks, identity.schema)
     if counted is not None:
         earlier = counted.where(F.col("export_week") < F.lit(export)).select(*_RAW)
         cond = [staged[c].eqNullSafe(earlier[c]) for c in _RAW]
         fresh = staged.join(earlier, cond, "left_anti")
-    (
-        fresh.repartition("week_start", "sku_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week_start", "export_week")
-        .parquet(f"{base}/counted")
-    )
-    # Every counted row of the touched weeks, later exports included, so that
-    # re-applying an older export leaves the weeks exactly as they were.
-    touched = _read_weeks(spark, f"{base}/counted", weeks, staged.schema)
-    # One exchange spreads every week over tasks by SKU.
-    weekly = touched.groupBy("sku_id", "week_start").agg(
+    sums = fresh.groupBy("sku_id", "week_start", "export_week").agg(
         F.sum("units_sold").cast("long").alias("units_sold"),
-        F.sum(F.col("revenue").cast("decimal(38,9)")).cast("double").alias("revenue"),
+        F.sum(F.col("revenue").cast("decimal(38,9)")).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.max("exported_at").alias("last_export"),
     )
-    (
-        weekly.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week_start")
-        .parquet(f"{base}/weekly")
+    # The sums come first: both tables follow from earlier exports alone, so a stop in between does no harm.
+    _overwrite(sums, f"{base}/sums", "week_start", "export_week")
+    _overwrite(fresh.select(*identity.columns).repartition("week_start", *_RAW[:2]), f"{base}/counted", "week_start", "export_week")
+    # Later exports are added too, so re-applying an older one leaves the weeks exactly as they were.
+    touched = _read_weeks(spark, f"{base}/sums", weeks, sums.schema)
+    weekly = touched.groupBy("sku_id", "week_start").agg(
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.max("last_export").alias("last_export"),
     )
+    _overwrite(weekly, f"{base}/weekly", "week_start")
+
+
+def _overwrite(df: DataFrame, folder: str, *partitions: str) -> None:
+    """Write ``df`` in place of the partitions it has rows for; all others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder)
 
 
-def _read_weeks(spark: SparkSession, folder: str, weeks: list[date], schema) -> DataFrame | None:
+def _read_weeks(spark: SparkSession, folder: str, weeks: list[date | None], schema) -> DataFrame | None:
     """The week partitions of a store table that exist, read by path so nothing else is listed.
 
     The schema is given, so no file footers are read to infer it.
     """
-    named = [_fs(spark, f"{folder}/week_start={w.isoformat()}") for w in weeks]
+    named = [_fs(spark, f"{folder}/week_start={w.isoformat() if w else NO_VALUE}") for w in weeks]
     paths = [fs.makeQualified(path).toString() for path, fs in named if fs.exists(path)]
     if not paths:
         return None

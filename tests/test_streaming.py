@@ -83,6 +83,27 @@ def test_upsert_equals_batch_and_resumes(spark, tmp_path):
     assert rows_of(read_weekly(spark, store), cols + ["last_export"]) == before
 
 
+def test_upsert_keeps_rows_without_a_date_apart(spark, tmp_path):
+    late = ts(W1 + dt.timedelta(days=14))
+    rows = [*made_up_sales(), (None, "SKU-1", 5.0, 50.0, 10.0, 0, ts(W1 + dt.timedelta(days=7))), (None, "SKU-1", 7.0, 7.0, 1.0, 0, late)]
+    raw = land(spark, rows, f"{tmp_path}/landing")
+    final = run_upserts(spark, f"{tmp_path}/landing", f"{tmp_path}/store")
+    assert_rows_equal(final.where("week_start is not null"), batch_weekly(raw).where("week_start is not null"), ["sku_id", "week_start", "units_sold", "revenue", "lines"])
+    undated = final.where("week_start is null").collect()
+    assert [(r.sku_id, r.units_sold, r.revenue, r.lines, r.last_export) for r in undated] == [("SKU-1", 12, 57.0, 2, late)]
+
+
+def test_late_rows_do_not_sum_their_week_again(spark, tmp_path):
+    land(spark, made_up_sales(), f"{tmp_path}/landing")
+    store = f"{tmp_path}/store"
+    run_upserts(spark, f"{tmp_path}/landing", store)
+    # What an export adds is stored as one row for each SKU and week, whatever its number of lines.
+    sums = spark.read.parquet(f"{store}/sums")
+    assert sums.groupBy("sku_id", "week_start", "export_week").count().where("count > 1").isEmpty()
+    assert sums.agg(F.sum("lines")).first()[0] == spark.read.parquet(f"{store}/counted").count()
+    assert "units_sold" not in spark.read.parquet(f"{store}/counted").columns
+
+
 def test_sales_stream_matches_batch_whatever_the_batch_size(spark, tmp_path):
     raw = land(spark, made_up_sales(), f"{tmp_path}/landing")
     expected = weekly_sales_batch(raw)
