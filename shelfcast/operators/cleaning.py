@@ -16,6 +16,7 @@ from shelfcast.functions.quantiles import exact_median
 from shelfcast.operators.common import union_all
 
 SALES_COLUMNS = ["date", "sku_id", "units_sold", "revenue", "unit_price", "promo_flag"]
+MASTER_COLUMNS = ["sku_id", "category", "subcategory", "launch_date", "unit_cost", "list_price"]
 
 
 def dedup_sales(sales: DataFrame) -> DataFrame:
@@ -76,41 +77,51 @@ def normalize_labels(sku_master: DataFrame, calendar: DataFrame) -> DataFrame:
     return raw.select("source", "raw_label", normalize_label("raw_label").alias("label"))
 
 
+def first_master_rows(sku_master: DataFrame) -> DataFrame:
+    """The first raw row of each exact id in file order, with the number of rows holding that id as ``copies``.
+
+    It is taken with a ``min`` over a struct led by the file ordinal, an aggregate
+    that combines map-side, so an id repeated many times never lands whole in one task.
+    """
+    fields = ["ordinal", *MASTER_COLUMNS[1:]]
+    first = sku_master.groupBy("sku_id").agg(F.min(F.struct(*fields)).alias("r"), F.count(F.lit(1)).alias("copies"))
+    return first.select("sku_id", "r.*", "copies")
+
+
+def master_columns() -> list:
+    """Cleaned columns of the product master as expressions over its raw ones."""
+    return [
+        strip("sku_id").alias("sku_id"),
+        normalize_label("category").alias("category"),
+        normalize_label("subcategory").alias("subcategory"),
+        F.col("launch_date"),
+        F.col("unit_cost"),
+        F.col("list_price"),
+    ]
+
+
 def clean_sku_master(sku_master: DataFrame) -> DataFrame:
     """Normalised labels; the first row of each exact raw id in file order; then stripped ids.
 
-    The first row per raw id is taken with a ``min`` over a struct led by the
-    file ordinal, an aggregate that combines map-side, so an id repeated many
-    times never lands whole in one task.  Padded twins of an id survive and
-    share the stripped id, as the planners' rules require.
+    Padded twins of an id survive and share the stripped id, as the planners' rules require.
     """
-    fields = ["ordinal", "category", "subcategory", "launch_date", "unit_cost", "list_price"]
-    first = sku_master.groupBy("sku_id").agg(F.min(F.struct(*fields)).alias("r"))
-    return first.select(
-        F.col("r.ordinal").alias("ordinal"),
-        strip("sku_id").alias("sku_id"),
-        normalize_label("r.category").alias("category"),
-        normalize_label("r.subcategory").alias("subcategory"),
-        F.col("r.launch_date").alias("launch_date"),
-        F.col("r.unit_cost").alias("unit_cost"),
-        F.col("r.list_price").alias("list_price"),
-    )
+    return first_master_rows(sku_master).select("ordinal", *master_columns())
 
 
-def clean_calendar(calendar: DataFrame) -> DataFrame:
-    """Fill missing events with the text 'None' and holiday flags with 0; normalise seasons."""
-    keep = [c for c in ("ordinal",) if c in calendar.columns]
-    return calendar.select(
-        *keep,
-        "date",
-        "week",
-        "month",
-        "year",
-        "day_of_week",
+def calendar_columns() -> list:
+    """Cleaned calendar columns as expressions over the raw ones."""
+    return [
+        *[F.col(c) for c in ("date", "week", "month", "year", "day_of_week")],
         normalize_label("season").alias("season"),
         F.coalesce(F.col("is_holiday"), F.lit(0)).cast("int").alias("is_holiday"),
         F.coalesce(F.col("promo_event"), F.lit("None")).alias("promo_event"),
-    )
+    ]
+
+
+def clean_calendar(calendar: DataFrame) -> DataFrame:
+    """Fill missing events with the text 'None' and holiday flags with 0; normalise seasons."""
+    keep = [c for c in ("ordinal",) if c in calendar.columns]
+    return calendar.select(*keep, *calendar_columns())
 
 
 def inventory_medians(inventory: DataFrame) -> tuple[float | None, float | None]:
@@ -119,8 +130,8 @@ def inventory_medians(inventory: DataFrame) -> tuple[float | None, float | None]
     return m["lead_time_days"], m["reorder_point"]
 
 
-def clean_inventory(inventory: DataFrame) -> DataFrame:
-    """Floor stock at 0, fill lead time and reorder point with whole-table medians, strip ids."""
+def inventory_columns(inventory: DataFrame) -> list:
+    """Cleaned stock columns as expressions over the raw ones; the medians are taken of ``inventory``."""
     lead, rop = inventory_medians(inventory)
 
     def fill(c: str, median: float | None):
@@ -131,12 +142,17 @@ def clean_inventory(inventory: DataFrame) -> DataFrame:
     def floor0(c: str):
         return F.when(F.col(c).isNull() | (F.col(c) < 0), F.lit(0).cast("long")).otherwise(F.col(c))
 
-    return inventory.select(
-        "date",
+    return [
+        F.col("date"),
         strip("sku_id").alias("sku_id"),
         floor0("on_hand_units").alias("on_hand_units"),
         floor0("on_order_units").alias("on_order_units"),
         fill("lead_time_days", lead).alias("lead_time_days"),
         fill("reorder_point", rop).alias("reorder_point"),
-    )
+    ]
+
+
+def clean_inventory(inventory: DataFrame) -> DataFrame:
+    """Floor stock at 0, fill lead time and reorder point with whole-table medians, strip ids."""
+    return inventory.select(*inventory_columns(inventory))
 

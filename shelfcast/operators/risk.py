@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import clip, last_valid, rnd
@@ -64,19 +64,23 @@ def forecast_horizon(forecast: DataFrame) -> DataFrame:
     return per_sku.agg(F.coalesce(F.max("n"), F.lit(DEFAULT_HORIZON)).cast("long").alias("horizon_weeks"))
 
 
+def lead_weeks() -> Column:
+    """Supplier lead time in whole weeks, at least one."""
+    days = F.coalesce(F.col("lead_time_days"), F.lit(DEFAULT_LEAD_DAYS))
+    return F.greatest(F.lit(1), F.ceil(days / 7)).cast("long")
+
+
 def demand_windows(forecast: DataFrame, inventory: DataFrame, horizon: int) -> DataFrame:
     """Forecast demand over each SKU's lead time and over the first ``horizon`` weeks.
 
     A SKU holds at most ``horizon`` forecast rows, so the per-SKU window is
     small whatever the catalogue size.  Sums are exact decimals.
     """
-    lead = F.coalesce(F.col("lead_time_days"), F.lit(DEFAULT_LEAD_DAYS))
-    lead_weeks = F.greatest(F.lit(1), F.ceil(lead / 7)).cast("long")
     w = Window.partitionBy("sku_id").orderBy("week_start")
     rows = forecast.select("sku_id", "week_start", F.col("forecast").cast("decimal(38,6)").alias("f")).withColumn(
         "rn", F.row_number().over(w)
     )
-    rows = rows.join(inventory.select("sku_id", "lead_time_days"), "sku_id", "left").withColumn("lead_weeks", lead_weeks)
+    rows = rows.join(inventory.select("sku_id", "lead_time_days"), "sku_id", "left").withColumn("lead_weeks", lead_weeks())
     in_h = F.col("rn") <= F.lit(horizon)
     return rows.groupBy("sku_id").agg(
         F.first("lead_weeks").alias("lead_weeks"),
@@ -164,13 +168,18 @@ def score_all(inventory: DataFrame, windows: DataFrame, threshold: float = HIGH_
     return base.withColumn("suggested_reorder_qty", reorder_qty_column())
 
 
-def risk_table(inventory: DataFrame, forecast: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    """The 25-column risk table, largest value at stake first (nulls last), then by id."""
+def scored_skus(inventory: DataFrame, forecast: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
+    """The 25-column risk table in no order."""
     h = forecast_horizon(forecast).first()["horizon_weeks"]
     inventory = cut_lineage(inventory)
     windows = demand_windows(forecast, inventory, int(h))
-    scored = score_all(inventory, windows, threshold)
-    return scored.select(*RISK_TABLE_COLUMNS).orderBy(F.col("value_at_stake").desc_nulls_last(), "sku_id")
+    return score_all(inventory, windows, threshold).select(*RISK_TABLE_COLUMNS)
+
+
+def risk_table(inventory: DataFrame, forecast: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
+    """The 25-column risk table, largest value at stake first (nulls last), then by id."""
+    scored = scored_skus(inventory, forecast, threshold)
+    return scored.orderBy(F.col("value_at_stake").desc_nulls_last(), "sku_id")
 
 
 def risk_summary(risk: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import (
+    alerts,
     baseline,
     calendar,
     changes,
@@ -26,11 +27,13 @@ from shelfcast.operators import (
     features,
     forecast as fc,
     horizon,
+    launches,
     model as gbt,
     monitoring,
     planning,
     quality,
     readout,
+    replenishment,
     requests as req,
     risk,
 )
@@ -39,6 +42,7 @@ from shelfcast.operators.recursion import recursive_forecast, stand_in_predictor
 from shelfcast.plans import feature_build
 from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.plans.planning_run import export_list, run_planning
+from shelfcast.plans.repair_log import run_repair_log
 from shelfcast.plans.risk_run import run_risk
 from shelfcast.sources import schemas
 from shelfcast.sources.artifacts import write_artifact
@@ -293,6 +297,11 @@ def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_inventory(read_table(spark, folder, "inventory_snapshots", schemas.INVENTORY_SNAPSHOTS))
 
 
+def repair_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that cleaning changed and every row it dropped, as stored."""
+    return run_repair_log(spark, folder, scratch_dir(spark, "repair_log"))
+
+
 def tag_calendar(spark: SparkSession, folder: str) -> DataFrame:
     holidays = read_table(spark, folder, "holiday_dates", schemas.HOLIDAY_DATES)
     return calendar.tag_calendar(_extracts(spark, folder).sales, holidays)
@@ -480,6 +489,11 @@ def promo_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return horizon.promo_forecast(wide, _fitted(spark, folder), fc.recursion_carry(wide), events)
 
 
+def cold_start_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of the SKUs launched within the last year, from their category's season."""
+    return launches.cold_start_forecast(_weekly(spark, folder), clean_sku_master(spark, folder))
+
+
 # ---------------------------------------------------------------- risk
 
 def latest_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -533,6 +547,22 @@ def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return changes.stock_reconciliation(_latest(spark, folder), latest_stock(snapshots))
 
 
+def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the SKUs that ran out of stock in each fold's test weeks had been flagged before."""
+    snapshots = read_table(spark, folder, "inventory_snapshots", schemas.INVENTORY_SNAPSHOTS)
+    return alerts.alert_backtest(_weekly(spark, folder), snapshots, _folds(spark, folder))
+
+
+def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every SKU's stock week by week over the forecast."""
+    return replenishment.stock_projection(_risk(spark, folder), _baseline_forecast(spark, folder))
+
+
+def reorder_point_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every SKU's reorder point against the demand of its past lead times."""
+    return replenishment.reorder_point_review(_weekly(spark, folder), _latest(spark, folder))
+
+
 def threshold_study(spark: SparkSession, folder: str) -> DataFrame:
     return readout.threshold_study(_scored(spark, folder))
 
