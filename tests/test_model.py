@@ -69,3 +69,13 @@ def test_model_forecast_band_is_ordered(spark, small_dir, wide):
     assert bad.count() == 0
     assert out.select(F.round(F.col("forecast_hi") - F.col("forecast"), 1)).distinct().count() <= 2
     assert {r[0] for r in out.select("model_type").distinct().collect()} == {fc.MODEL_LABEL}
+
+
+def test_training_on_many_rows_keeps_tasks_and_memory_bounded():
+    assert [gbt.partition_count(n) for n in (0, 50_000, 50_001, 1_200_000)] == [1, 1, 2, 24]
+    # Ten times the rows are not ten times the partitions: every tree level shuffles between all of them.
+    assert gbt.partition_count(2_000_000) == gbt.partition_count(20_000_000) == 24
+    assert gbt.partition_count(120_000_000) == 120
+    assert gbt.fits_at_once(2_000_000) >= 6
+    assert gbt.fits_at_once(20_000_000) == 2
+    assert gbt.fits_at_once(120_000_000) == 1
