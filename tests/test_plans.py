@@ -13,6 +13,7 @@ import json
 
 import pytest
 
+from shelfcast.operators import cleaning
 from shelfcast.plans import reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -54,3 +55,17 @@ def test_the_window_check_sees_unpartitioned_windows(spark, small_dir):
     assert {"partitioned": False, "outputs": ["_off"]} in _windows(master)
     enriched = reports.enrich_daily(spark, small_dir)
     assert any(w["partitioned"] for w in _windows(enriched))
+
+
+def test_cleaned_sales_need_one_shuffle_up_to_their_weekly_sums(spark):
+    schema = "date date, sku_id string, units_sold double, revenue double, unit_price double, promo_flag int"
+    sales = spark.createDataFrame([], schema)
+    sums = cleaning.clean_sales_by_week(sales.repartition(3).where("units_sold > 0")).groupBy("sku_id", "week_start").count()
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 1
+
+
+def test_weekly_demand_reads_the_sales_once(spark, small_dir):
+    plan = reports.weekly_demand(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet [date#" in line and ",sku_id#" in line]
+    assert sum("on_hand_units#" not in line for line in scans) == 1
