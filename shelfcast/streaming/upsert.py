@@ -12,15 +12,16 @@ Layout under the store folder:
 * ``weekly/`` the target table, partitioned by sale week;
 * ``_progress/`` one marker per committed export.
 
-Applying an export (1) repairs its rows and keeps, per raw six-column
-identity, the earliest copy, (2) drops rows already counted by an earlier
-export, reading only the week partitions this export touches, (3) writes the
-new rows into ``counted/`` and their sums per SKU and week into ``sums/``, and
-(4) adds up the touched weeks of ``weekly/`` from ``sums/``, so a few late rows
-never make the sales lines of their week be summed again.  Every write is a
-partition overwrite derived from earlier exports, so re-applying an export
-changes nothing, and a restart resumes after the last marker.  Only the touched
-week folders are listed and read.  Rows without a date share a week of their own.
+A merge takes one export or, to catch up, several in time order.  It (1) keeps
+each raw six-column identity for the first export that holds it, unless an
+earlier export has counted it already, reading only the week partitions these
+exports touch, (2) writes the new rows into ``counted/``, (3) repairs them and
+writes what each export adds per SKU and week into ``sums/``, and (4) adds up
+the touched weeks of ``weekly/`` from ``sums/``, so a few late rows never make
+the sales lines of their week be summed again.  Every write is a partition
+overwrite derived from earlier exports, so re-applying an export changes
+nothing, and a restart resumes after the last marker.  Only the touched week
+folders are listed and read.  Rows without a date share a week of their own.
 """
 from __future__ import annotations
 
@@ -28,6 +29,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from shelfcast.functions.columns import monday, utc_date
@@ -37,8 +39,11 @@ from shelfcast.sources.extracts import _is_missing_path, nan_free
 
 RESULT_SCHEMA = "sku_id string, week_start date, units_sold bigint, revenue double, lines bigint, last_export timestamp"
 _RAW = [f"raw_{c}" for c in SALES_COLUMNS]
+_LANDED = T.StructType([*schemas.SALES_EXPORT.fields, T.StructField("export_week", T.DateType())])
 # How Spark names the partition folder of a null.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Each merge has a fixed cost of some seconds, so exports that wait are merged together, up to this many.
+EXPORTS_AT_ONCE = 32
 
 
 def export_week(col: str = "exported_at"):
@@ -65,41 +70,44 @@ def committed_exports(spark: SparkSession, store: str) -> list[date]:
 
 def apply_export(rows: DataFrame, export: date, store: str) -> None:
     """Merge one export's raw rows (six business columns and ``exported_at``) into the store."""
-    spark = rows.sparkSession
+    apply_exports(rows.withColumn("export_week", F.lit(export)), [export], store)
+
+
+def apply_exports(rows: DataFrame, exports: list[date], store: str) -> None:
+    """Merge the raw rows of ``exports``, each marked with its ``export_week``, and commit these exports."""
     base = store.rstrip("/")
-    rows = nan_free(rows)
-    raw = rows.select(*[F.col(c).alias(f"raw_{c}") for c in SALES_COLUMNS], *SALES_COLUMNS, "exported_at")
-    first = raw.groupBy(*_RAW).agg(F.min_by(F.struct(*SALES_COLUMNS, "exported_at"), "exported_at").alias("r"))
-    fixed = first.select(*_RAW, "r.*").select(*_RAW, *repair_columns(), "exported_at")
-    staged = fixed.withColumn("week_start", monday("date")).withColumn("export_week", F.lit(export)).persist()
-    try:
-        _merge_staged(spark, staged, export, base)
-    finally:
-        staged.unpersist()
-    _mark(spark, base, export)
+    _merge(nan_free(rows), exports, base)
+    for export in exports:
+        _mark(rows.sparkSession, base, export)
 
 
-def _merge_staged(spark: SparkSession, staged: DataFrame, export: date, base: str) -> None:
-    """Count the staged export rows not counted before and add up the weeks they touch."""
-    weeks = [r[0] for r in staged.select("week_start").distinct().collect()]
+def _merge(rows: DataFrame, exports: list[date], base: str) -> None:
+    """Count the rows not counted before and add up the weeks they touch."""
+    spark = rows.sparkSession
+    rows = rows.withColumn("week_start", monday("date"))
+    weeks = [r[0] for r in rows.select("week_start").distinct().collect()]
     if not weeks:
         return
-    fresh = staged
-    identity = staged.select(*_RAW, "week_start", "export_week")
-    counted = _read_weeks(spark, f"{base}/counted", weeks, identity.schema)
-    if counted is not None:
-        earlier = counted.where(F.col("export_week") < F.lit(export)).select(*_RAW)
-        cond = [staged[c].eqNullSafe(earlier[c]) for c in _RAW]
-        fresh = staged.join(earlier, cond, "left_anti")
-    sums = fresh.groupBy("sku_id", "week_start", "export_week").agg(
+    new = rows.select(*[F.col(c).alias(f"raw_{c}") for c in SALES_COLUMNS], "exported_at", "week_start", "export_week")
+    seen = _read_weeks(spark, f"{base}/counted", weeks, new.schema)
+    if seen is not None:
+        new = new.unionByName(seen.where(~F.col("export_week").isin(exports)))
+    # Copies share their SKU and week, so a best seller is spread over its weeks.
+    first = new.repartition("raw_sku_id", "week_start").groupBy(*_RAW, "week_start").agg(
+        F.min("exported_at").alias("exported_at"), F.min("export_week").alias("export_week")
+    )
+    fresh = first.where(F.col("export_week").isin(exports)).select(*new.columns)
+    # Both tables follow from earlier exports alone, so a stop in between does no harm.
+    _overwrite(fresh, f"{base}/counted", "week_start", "export_week")
+    counted = _read_weeks(spark, f"{base}/counted", weeks, new.schema).where(F.col("export_week").isin(exports))
+    raw = counted.select(*[F.col(f"raw_{c}").alias(c) for c in SALES_COLUMNS], "exported_at", "week_start", "export_week")
+    sums = raw.select(*repair_columns(), "exported_at", "week_start", "export_week").groupBy("sku_id", "week_start", "export_week").agg(
         F.sum("units_sold").cast("long").alias("units_sold"),
         F.sum(F.col("revenue").cast("decimal(38,9)")).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.max("exported_at").alias("last_export"),
     )
-    # The sums come first: both tables follow from earlier exports alone, so a stop in between does no harm.
     _overwrite(sums, f"{base}/sums", "week_start", "export_week")
-    _overwrite(fresh.select(*identity.columns).repartition("week_start", *_RAW[:2]), f"{base}/counted", "week_start", "export_week")
     # Later exports are added too, so re-applying an older one leaves the weeks exactly as they were.
     touched = _read_weeks(spark, f"{base}/sums", weeks, sums.schema)
     weekly = touched.groupBy("sku_id", "week_start").agg(
@@ -112,8 +120,11 @@ def _merge_staged(spark: SparkSession, staged: DataFrame, export: date, base: st
 
 
 def _overwrite(df: DataFrame, folder: str, *partitions: str) -> None:
-    """Write ``df`` in place of the partitions it has rows for; all others stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder)
+    """Write ``df`` in place of the partitions it has rows for; all others stay.
+
+    Rows are gathered by partition, and large partitions divided, so that few files are written.
+    """
+    df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder)
 
 
 def _read_weeks(spark: SparkSession, folder: str, weeks: list[date | None], schema) -> DataFrame | None:
@@ -162,15 +173,11 @@ def run_upserts(spark: SparkSession, landing: str, store: str, max_exports: int
     ``max_exports`` stops after that many exports (a later call resumes).
     """
     done = set(committed_exports(spark, store))
-    applied = 0
-    for export, path in landed_exports(spark, landing):
-        if export in done:
-            continue
-        if max_exports is not None and applied >= max_exports:
-            break
-        rows = spark.read.schema(schemas.SALES_EXPORT).parquet(path)
-        apply_export(rows, export, store)
-        applied += 1
+    waiting = [(export, path) for export, path in landed_exports(spark, landing) if export not in done][:max_exports]
+    for at in range(0, len(waiting), EXPORTS_AT_ONCE):
+        group = waiting[at : at + EXPORTS_AT_ONCE]
+        rows = spark.read.schema(_LANDED).option("basePath", landing).parquet(*[path for _, path in group])
+        apply_exports(rows, [export for export, _ in group], store)
     return read_weekly(spark, store)
 
 

@@ -17,7 +17,8 @@ from shelfcast.operators import cleaning
 from shelfcast.sources import schemas
 from shelfcast.streaming.sales_weekly import run_sales_stream, weekly_sales_batch
 from shelfcast.streaming.stock_latest import latest_stock, run_latest_stock_stream
-from shelfcast.streaming.upsert import apply_export, read_weekly, run_upserts
+from shelfcast.streaming import upsert
+from shelfcast.streaming.upsert import apply_export, apply_exports, read_weekly, run_upserts
 
 W1 = dt.date(2024, 1, 1)
 
@@ -104,6 +105,20 @@ def test_late_rows_do_not_sum_their_week_again(spark, tmp_path):
     assert "units_sold" not in spark.read.parquet(f"{store}/counted").columns
 
 
+def test_waiting_exports_are_merged_together_as_one_by_one(spark, tmp_path, monkeypatch):
+    land(spark, made_up_sales(), f"{tmp_path}/landing")
+    merges = []
+    monkeypatch.setattr(upsert, "apply_exports", lambda rows, exports, store: (merges.append(len(exports)), apply_exports(rows, exports, store)))
+    stores = {}
+    for size in (1, 3):
+        monkeypatch.setattr(upsert, "EXPORTS_AT_ONCE", size)
+        run_upserts(spark, f"{tmp_path}/landing", f"{tmp_path}/store{size}")
+        tables = {name: spark.read.parquet(f"{tmp_path}/store{size}/{name}") for name in ("counted", "sums", "weekly")}
+        stores[size] = {name: sorted(map(str, t.select(*sorted(t.columns)).collect())) for name, t in tables.items()}
+    assert merges == [1, 1, 1, 1, 3, 1]
+    assert stores[1] == stores[3]
+
+
 def test_sales_stream_matches_batch_whatever_the_batch_size(spark, tmp_path):
     raw = land(spark, made_up_sales(), f"{tmp_path}/landing")
     expected = weekly_sales_batch(raw)
