@@ -27,6 +27,36 @@ def test_best_split_equals_brute_force():
     assert boosting.best_split(sums, 101)[1] is None
 
 
+def test_inputs_that_share_a_byte_keep_their_codes():
+    rng = np.random.default_rng(5)
+    sizes, gaps = [64, 12, 5, 2, 2, 2, 2, 2], [True] + [False] * 6 + [True]
+    coding = boosting.Coding(sizes, gaps, 65)
+    codes = [rng.integers(0, n, 500) for n in sizes]
+    codes[0][:9] = codes[7][3:20] = boosting.MISSING
+    packed = coding.pack(codes)
+    assert len(packed) == coding.bytes == 3
+    for j, code in enumerate(codes):
+        assert (coding.digits(j, 1)[packed[coding.place[j]]] == np.where(code == boosting.MISSING, 1, code)).all()
+    # Sums by the values of a byte part into sums by the codes of its inputs.
+    inputs = np.array([0, 2, 7])
+    by_byte = np.array([[np.bincount(packed[b], minlength=65)] * 2 for b in np.unique(coding.place[inputs])])
+    parted = boosting.by_input(by_byte, inputs, np.ones(8, int), coding, 64)
+    for j, sums in zip(inputs, parted, strict=True):
+        assert (sums == np.bincount(np.where(codes[j] == boosting.MISSING, 1, codes[j]), minlength=64)).all()
+
+
+@pytest.mark.parametrize("most", [gbt.MOST_VALUES, 2])
+def test_medians_of_all_periods_in_one_pass(spark, monkeypatch, most):
+    monkeypatch.setattr(gbt, "MOST_VALUES", most)
+    rng = np.random.default_rng(6)
+    values = [None if rng.random() < 0.1 else float(v) / 4 for v in rng.integers(0, 400, 1000)]
+    since = rng.integers(0, 3, 1000)
+    rows = spark.createDataFrame([(v, int(i)) for v, i in zip(values, since)], "v double, _since int")
+    found = gbt.training_medians(rows, "v", np.array(values[:500], float), 3)
+    assert found == [np.median([v for v, k in zip(values, since) if v is not None and k <= i]) for i in range(3)]
+    assert gbt.training_medians(rows.where("v is null"), "v", np.array([np.nan]), 2) == [None, None]
+
+
 def test_all_folds_grow_in_the_same_passes(spark, small_dir, monkeypatch):
     calls, grow = [], boosting.grow
     monkeypatch.setattr(boosting, "grow", lambda blocks, periods, *rest: calls.append(periods) or grow(blocks, periods, *rest))
