@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -64,3 +67,15 @@ def test_all_folds_grow_in_the_same_passes(spark, small_dir, monkeypatch):
     fitted = fc.fit_folds(reports._wide(spark, small_dir), folds, gbt.GbtSettings(max_iter=2))
     assert fitted.keys() == {f.fold for f in folds} and len(folds) == 5
     assert [len(p.scale) for p in calls] == [5]
+
+
+def test_band_fits_both_kinds_of_model_side_by_side(monkeypatch):
+    both, done, rows = Barrier(2, timeout=20), [], [18_000_000, 120_000_000]
+    monkeypatch.setattr(reports, "_wide", lambda *_: SimpleNamespace(count=lambda: rows.pop(0)))
+    for name in ("_fold_models", "_fitted"):
+        monkeypatch.setattr(reports, name, lambda *_, name=name: (both.wait(), done.append(name)))
+    reports._fit_all(None, "")
+    assert sorted(done) == ["_fitted", "_fold_models"]
+    # So many rows are coded for one fit at a time.
+    reports._fit_all(None, "")
+    assert len(done) == 2
