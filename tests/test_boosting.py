@@ -10,6 +10,7 @@ import pytest
 
 from shelfcast.operators import boosting, forecast as fc, model as gbt
 from shelfcast.plans import reports
+from shelfcast.plans.forecast_run import run_forecast
 
 
 def test_best_split_equals_brute_force():
@@ -79,3 +80,17 @@ def test_band_fits_both_kinds_of_model_side_by_side(monkeypatch):
     # So many rows are coded for one fit at a time.
     reports._fit_all(None, "")
     assert len(done) == 2
+
+
+def test_forecast_run_fits_all_history_beside_the_folds(spark, small_dir, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def no_folds(*_):
+        both.wait()
+        return {}
+
+    monkeypatch.setattr(gbt, "fits_at_once", lambda rows: 2)
+    monkeypatch.setattr(gbt, "train_model", lambda *_: both.wait())
+    monkeypatch.setattr(fc, "fit_folds", no_folds)
+    run = run_forecast(reports._wide(spark, small_dir), None)
+    assert run.selection.first()["model_type"] == fc.BASELINE_LABEL
